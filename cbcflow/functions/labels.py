@@ -37,7 +37,7 @@ def canonical_diagnosis(c: Column | str) -> Column:
     either a valid canonical label or NULL.
     """
     c = F.col(c) if isinstance(c, str) else c
-    s = F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
+    s = F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
     for british, american in SPELLING_FOLDS:
         s = F.replace(s, F.lit(british), F.lit(american))
     return F.when(s.isin(*CONDITIONS), s)

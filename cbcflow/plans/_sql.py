@@ -25,7 +25,7 @@ def std2(a: str, b: str) -> str:
 
 def canonical(c: str) -> str:
     """Canonical diagnosis text, NULL unless one of the seven conditions."""
-    s = f"lower(trim(regexp_replace({c}, '\\s+', ' ', 'g')))"
+    s = f"lower(trim(regexp_replace({c}, '[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]+', ' ', 'g')))"
     s = f"replace(replace(replace({s}, 'anaemia', 'anemia'), 'thalassaemia', 'thalassemia'), 'leucocytosis', 'leukocytosis')"
     names = ("'healthy', 'iron deficiency anemia', 'normocytic anemia', 'macrocytic anemia', "
              "'thalassemia trait', 'thrombocytopenia', 'leukocytosis'")
