@@ -20,3 +20,9 @@ def nulls_low(c: Column | str) -> list[Column]:
     """Sort keys placing NULL and NaN below every value: (present flag, value)."""
     v = nan_to_null(c)
     return [v.isNotNull().cast("int"), F.coalesce(v, F.lit(0.0))]
+
+
+def trim_blank(c: Column | str) -> Column:
+    """Strip leading and trailing white space of any kind (Unicode aware)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
