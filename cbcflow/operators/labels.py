@@ -45,6 +45,7 @@ def encode_labels(df: DataFrame, dictionary: DataFrame, src: str = "Diagnosis",
 
     The dictionary has one row per class, so it is broadcast.
     """
-    d = F.broadcast(dictionary.select(F.col("label").alias("_label"), F.col("code").alias("_code")))
-    x = df.withColumn("_label", canonical_diagnosis(src))
-    return x.join(d, "_label", "left").withColumn(out, F.col("_code")).drop("_label", "_code")
+    d = F.broadcast(dictionary.select(F.col("label").alias("_dict_label"), F.col("code").alias("_dict_code")))
+    x = df.withColumn("_dict_label", canonical_diagnosis(src))
+    return (x.join(d, "_dict_label", "left").withColumn(out, F.col("_dict_code"))
+            .drop("_dict_label", "_dict_code"))

@@ -64,19 +64,27 @@ def score_panels(spark: SparkSession, folder: str, model_name: str = "cbc_diagno
 
 _INPUT_TERMS = list(MEASUREMENTS) + ["mean_WBC_RBC", "std_WBC_RBC"]
 
-SCORE_PANELS_SQL = f"""WITH p AS (
-  SELECT row_number() OVER () AS rid, "index", received_at, {", ".join(MEASUREMENTS)},
-         {mean2('WBC', 'RBC')} AS mean_WBC_RBC, {std2('WBC', 'RBC')} AS std_WBC_RBC FROM blood_panels),
-c AS (SELECT * FROM p WHERE {" AND ".join(f"{t} IS NOT NULL AND NOT isnan({t})" for t in _INPUT_TERMS)}),
-l AS (UNPIVOT c ON {", ".join(_INPUT_TERMS)} INTO NAME term VALUE x),
-w AS (SELECT class_label, term, weight FROM model_weights WHERE model_name = 'cbc_diagnosis' AND version = 3),
+
+
+def linear_score_sql(rows_sql: str, version_sql: str, model_name: str = "cbc_diagnosis") -> str:
+    """DuckDB: (rid, prediction, probability) for the complete rows of `rows_sql` (with rid and inputs)."""
+    complete = " AND ".join(f"{t} IS NOT NULL AND NOT isnan({t})" for t in _INPUT_TERMS)
+    return f"""WITH c AS (SELECT * FROM ({rows_sql}) WHERE {complete}),
+l AS (UNPIVOT (SELECT rid, {", ".join(_INPUT_TERMS)} FROM c) ON {", ".join(_INPUT_TERMS)} INTO NAME term VALUE x),
+w AS (SELECT class_label, term, weight FROM model_weights WHERE model_name = '{model_name}' AND version = ({version_sql})),
 s AS (SELECT l.rid, w.class_label, sum(w.weight * l.x) AS s FROM l JOIN w USING (term) GROUP BY ALL),
 k AS (SELECT c.rid, cl.class_label, coalesce(s.s, 0) + coalesce(i.weight, 0) AS s
       FROM c CROSS JOIN (SELECT DISTINCT class_label FROM w) cl
       LEFT JOIN s ON s.rid = c.rid AND s.class_label = cl.class_label
       LEFT JOIN (SELECT class_label, weight FROM w WHERE term = '(intercept)') i ON i.class_label = cl.class_label),
 e AS (SELECT rid, class_label, s, exp(s - max(s) OVER (PARTITION BY rid)) AS e FROM k)
-SELECT c."index", c.received_at, first(e.class_label ORDER BY e.s DESC, e.class_label) AS prediction,
+SELECT e.rid, first(e.class_label ORDER BY e.s DESC, e.class_label) AS prediction,
        list(e.e / t.z ORDER BY e.class_label) AS probability
-FROM e JOIN (SELECT rid, sum(e) AS z FROM e GROUP BY rid) t USING (rid) JOIN c USING (rid)
-GROUP BY c.rid, c."index", c.received_at"""
+FROM e JOIN (SELECT rid, sum(e) AS z FROM e GROUP BY rid) t USING (rid) GROUP BY e.rid"""
+
+
+_PANEL_ROWS_SQL = f"""SELECT row_number() OVER () AS rid, *, {mean2('WBC', 'RBC')} AS mean_WBC_RBC,
+       {std2('WBC', 'RBC')} AS std_WBC_RBC FROM blood_panels"""
+
+SCORE_PANELS_SQL = f"""WITH p AS ({_PANEL_ROWS_SQL}), sc AS ({linear_score_sql("SELECT * FROM p", "3")})
+SELECT p."index", p.received_at, sc.prediction, sc.probability FROM sc JOIN p USING (rid)"""
