@@ -8,18 +8,21 @@ import pkgutil
 import pytest
 
 import cbcflow.plans
+import cbcflow.streaming
 from tests.oracle import compare, duck
 
 
 def _pairs():
     out = []
-    for info in pkgutil.iter_modules(cbcflow.plans.__path__):
-        mod = importlib.import_module(f"cbcflow.plans.{info.name}")
+    mods = [(f"cbcflow.plans.{i.name}", i.name) for i in pkgutil.iter_modules(cbcflow.plans.__path__)]
+    mods += [(f"cbcflow.streaming.{i.name}", f"streaming.{i.name}") for i in pkgutil.iter_modules(cbcflow.streaming.__path__)]
+    for modname, label in mods:
+        mod = importlib.import_module(modname)
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(mod, attr[:-4].lower(), None)
                 if callable(fn):
-                    out.append(pytest.param(fn, getattr(mod, attr), id=f"{info.name}.{fn.__name__}"))
+                    out.append(pytest.param(fn, getattr(mod, attr), id=f"{label}.{fn.__name__}"))
     return out
 
 
