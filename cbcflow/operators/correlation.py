@@ -28,13 +28,21 @@ def _bucket_columns(df: DataFrame, cols: list[str], n_buckets: int) -> DataFrame
     return bz.transform(filled).drop(*[f"_f_{c}" for c in cols])
 
 
-def _average_rank(long: DataFrame, value: str, bucket: str, out: str) -> DataFrame:
+def _average_rank(long: DataFrame, value: str, bucket: str | None, out: str) -> DataFrame:
     """Average rank (ties share the mean of their positions) of `value` within each pair.
 
     Rows are ranked inside (pair, value bucket) partitions and shifted by the
     number of the pair's rows in lower buckets, so no task holds a whole pair.
-    Equal values always share a bucket, so ties are never split.
+    Equal values always share a bucket, so ties are never split. The mean tie
+    position is (rank + rows up to and including the value) / 2, both from one
+    sorted window.
     """
+    keys = ["pair"] if bucket is None else ["pair", bucket]
+    w = Window.partitionBy(*keys).orderBy(value)
+    upto = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    avg = (F.rank().over(w) + upto) / 2.0
+    if bucket is None:
+        return long.withColumn(out, avg)
     counts = sorted((r[0], r[1], r[2]) for r in long.groupBy("pair", bucket).count().collect())
     offsets, run, last = [], 0, None
     for pair, b, c in counts:
@@ -43,11 +51,7 @@ def _average_rank(long: DataFrame, value: str, bucket: str, out: str) -> DataFra
         offsets.append((pair, float(b), run))
         run += c
     off = long.sparkSession.createDataFrame(offsets, f"pair int, {bucket} double, _off long")
-    w = Window.partitionBy("pair", bucket).orderBy(value)
-    ties = Window.partitionBy("pair", bucket, value)
-    ranked = long.join(F.broadcast(off), ["pair", bucket]).withColumn(
-        out, F.col("_off") + F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
-    return ranked.drop("_off")
+    return long.join(F.broadcast(off), ["pair", bucket]).withColumn(out, F.col("_off") + avg).drop("_off")
 
 
 def spearman_pairs(df: DataFrame, cols: list[str], rows_per_bucket: int = 1_000_000,
@@ -68,8 +72,9 @@ def spearman_pairs(df: DataFrame, cols: list[str], rows_per_bucket: int = 1_000_
                     for k, (i, j) in enumerate(pairs)])
     long = b.select(F.explode(arr).alias("_p")).select("_p.*").filter(
         F.col("x").isNotNull() & F.col("y").isNotNull())
-    long = _average_rank(long, "x", "bx", "rx")
-    long = _average_rank(long, "y", "by", "ry")
+    single = n_buckets <= 1
+    long = _average_rank(long, "x", None if single else "bx", "rx")
+    long = _average_rank(long, "y", None if single else "by", "ry")
     stats = long.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("_rho"))
     names = df.sparkSession.createDataFrame(
         [(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "pair int, column_a string, column_b string")

@@ -138,6 +138,11 @@ ELIGIBLE = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType, T.
 
 
 def _categorical_stats(df: DataFrame, approx: bool, rsd: float):
+    """One aggregate row: row count, per-column missing flags and whole-number flags.
+
+    Distinct counts come from HyperLogLog sketches (approx) or from one
+    unpivot-and-distinct pass (exact), instead of one Expand per column.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         c = _q(f.name)
@@ -145,13 +150,17 @@ def _categorical_stats(df: DataFrame, approx: bool, rsd: float):
         v = nan_to_null(c) if is_float else c
         if approx:
             aggs.append(F.approx_count_distinct(v, rsd).alias(f"_d{i}"))
-        else:
-            aggs.append(F.count_distinct(v).alias(f"_d{i}"))
         aggs.append(F.max(v.isNull().cast("int")).alias(f"_m{i}"))
         if is_float:
             whole = (v == F.floor(v)) & (F.abs(v) != F.lit(float("inf")))
             aggs.append(F.coalesce(F.bool_and(F.when(v.isNotNull(), whole)), F.lit(True)).alias(f"_w{i}"))
-    return df.agg(*aggs).first()
+    st = df.agg(*aggs).first().asDict()
+    if not approx:
+        pairs = _pairs(df, df.columns, lambda c: _as_text(df, c)).filter(F.col("value").isNotNull())
+        counts = {r[0]: r[1] for r in pairs.distinct().groupBy("column_name").count().collect()}
+        for i, f in enumerate(df.schema.fields):
+            st[f"_d{i}"] = counts.get(f.name, 0)
+    return st
 
 
 def detect_categorical(df: DataFrame, table: str, threshold: float = 5.0, approx: bool = False,

@@ -45,8 +45,13 @@ def exact_test_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int
 
     The cut-off is found without a global sort: u is split into equal-width
     buckets, bucket counts (a small aggregate) locate the bucket holding the
-    cut-off, and only that bucket is ranked by a window.
+    cut-off, and only that bucket is ranked by a window. The input is read
+    several times, so it is persisted (memory and disk; a lost block is
+    recomputed from the deterministic input).
     """
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
     n_test = math.ceil(test_size * n)
     u = unit_hash(seed, key)

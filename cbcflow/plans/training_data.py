@@ -24,7 +24,8 @@ def build_training_set(panels: DataFrame, diagnoses: DataFrame) -> DataFrame:
     Latest panel version (received_at, then greatest HGB) joined with the
     latest valid diagnosis; rows missing any model input are dropped.
     """
-    latest = latest_per_key(panels, ["index"], [F.col("received_at"), *nulls_low("HGB")])
+    needed = panels.select("index", "received_at", *MEASUREMENTS)
+    latest = latest_per_key(needed, ["index"], [F.col("received_at"), *nulls_low("HGB")])
     truth = latest_valid_diagnosis(diagnoses)
     rows = features.add_row_statistics(latest.join(truth, "index"))
     complete = ~F.greatest(*[is_missing(c) for c in MODEL_INPUTS])
