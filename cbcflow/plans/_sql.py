@@ -36,3 +36,18 @@ ANEMIA_LIST = "('iron deficiency anemia', 'normocytic anemia', 'macrocytic anemi
 
 PANEL_COLUMNS = ('"index", patient_id, site_id, analyzer, collected_at, received_at, draw_date, '
                  + ", ".join(MEASUREMENTS) + ", comment")
+
+
+_PANEL_REST = ["patient_id", "site_id", "analyzer", "collected_at", "draw_date"] + \
+    [m for m in MEASUREMENTS if m != "HGB"] + ["comment"]
+
+# Arrival order of panels with every tie broken (matches the Spark numbering).
+PANEL_ORDER = ('received_at, "index", ' + num("HGB") + " NULLS FIRST, "
+               + ", ".join(f"{c} NULLS FIRST" for c in _PANEL_REST) + ", HGB NULLS FIRST")
+
+
+def latest_panel_order(cols) -> str:
+    """ORDER BY for the latest version of a panel: received_at, then greater HGB, then the other columns."""
+    rest = [c for c in cols if c not in ("index", "received_at")]
+    return (f"received_at DESC, CASE WHEN {missing('HGB')} THEN 0 ELSE 1 END DESC, {num('HGB')} DESC NULLS LAST, "
+            + ", ".join(f'"{c}" DESC NULLS LAST' for c in rest))

@@ -11,11 +11,14 @@ from cbcflow.functions.missing import nan_to_null
 from cbcflow.operators import features, ids, sampling
 from cbcflow.operators.dedupe import latest_per_key
 from cbcflow.functions.missing import nulls_low
-from cbcflow.plans._sql import PANEL_COLUMNS, mean2, missing, num, std2
+from cbcflow.plans._sql import PANEL_COLUMNS, PANEL_ORDER, latest_panel_order, mean2, missing, num, std2
 from cbcflow.sources.schemas import MEASUREMENTS
 from cbcflow.sources.tables import read_input
 
 
+_ALL_PANEL = [f.name for f in __import__("cbcflow.sources.schemas", fromlist=["SCHEMAS"]).SCHEMAS["blood_panels"].fields]
+
+
 def _panels(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "blood_panels")
 
@@ -209,8 +212,7 @@ def dedupe_resent_panels(spark: SparkSession, folder: str) -> DataFrame:
 
 DEDUPE_RESENT_PANELS_SQL = f"""
 SELECT {PANEL_COLUMNS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY "index" ORDER BY received_at DESC,
-            CASE WHEN {missing('HGB')} THEN 0 ELSE 1 END DESC, {num('HGB')} DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY "index" ORDER BY {latest_panel_order(_ALL_PANEL)}) AS rn
   FROM blood_panels) WHERE rn = 1
 """
 
@@ -222,6 +224,6 @@ def assign_row_ids(spark: SparkSession, folder: str, rows_per_bucket: int = 1_00
 
 
 ASSIGN_ROW_IDS_SQL = f"""
-SELECT row_number() OVER (ORDER BY received_at, "index", {num('HGB')} NULLS FIRST) AS id, {PANEL_COLUMNS}
+SELECT row_number() OVER (ORDER BY {PANEL_ORDER}) AS id, {PANEL_COLUMNS}
 FROM blood_panels
 """

@@ -11,7 +11,7 @@ from cbcflow.operators import features, sampling
 from cbcflow.operators.dedupe import latest_per_key
 from cbcflow.operators.labels import fit_label_dictionary, latest_valid_diagnosis
 from cbcflow.operators.lineage import describe_table
-from cbcflow.plans._sql import canonical, mean2, missing, num, std2
+from cbcflow.plans._sql import canonical, latest_panel_order, mean2, missing, num, std2
 from cbcflow.sources.schemas import MEASUREMENTS, MODEL_INPUTS, SCHEMAS
 from cbcflow.sources.tables import read_input
 
@@ -39,8 +39,7 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _LATEST_PANEL_SQL = f"""SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY "index" ORDER BY received_at DESC,
-              CASE WHEN {missing('HGB')} THEN 0 ELSE 1 END DESC, {num('HGB')} DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY "index" ORDER BY {latest_panel_order(MEASUREMENTS)}) AS rn
     FROM blood_panels) WHERE rn = 1"""
 
 _TRUTH_SQL = f"""SELECT "index", label FROM (

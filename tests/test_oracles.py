@@ -26,14 +26,18 @@ def _pairs():
     return out
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    c = duck(sf001)
-    yield c
-    c.close()
+_CONNECTIONS: dict[str, object] = {}
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", _pairs())
-def test_matches_sql(spark, sf001, con, fn, sql):
-    ok, msg = compare(fn(spark, sf001), con, sql)
+def test_matches_sql(spark, fn, sql, which):
+    """On the regular tables and on the odd copy (NULLs, repeated rows and keys, ties)."""
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), which)
+    con = _CONNECTIONS.setdefault(folder, duck(folder))
+    ok, msg = compare(fn(spark, folder), con, sql)
     assert ok, msg
