@@ -14,25 +14,23 @@ from cbcflow.plans.training_data import training_set
 from cbcflow.sources.tables import read_input
 
 
-def test_logistic_minimises_stated_objective(spark, sf0001):
-    rows, codes = learning._with_codes(*learning.labelled_splits(spark, sf0001)[:2])
-    pdf = rows.select(*learning.FEATURES, "label_code").toPandas()
-    X, y = pdf[learning.FEATURES].to_numpy(float), pdf["label_code"].to_numpy(int)
-    C = 1.0
-    model = learners.fit_logistic(rows, learning.FEATURES, "label_code", C=C, max_iter=400, tol=1e-10)
+def test_logistic_minimises_stated_objective(spark):
+    # Made-up, well-conditioned rows: three features, three classes.
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(400, 3))
+    y = np.argmax(X @ rng.normal(size=(3, 3)) + rng.normal(scale=0.5, size=(400, 3)), axis=1)
+    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(X, y)], "a double, b double, c double, y double")
+    C = 0.5
+    model = learners.fit_logistic(df, ["a", "b", "c"], "y", C=C, max_iter=500, tol=1e-12)
     lr = model.stages[-1]
-    W = lr.coefficientMatrix.toArray()
-    b = lr.interceptVector.toArray()
-    k = W.shape[0]
+    W, b = lr.coefficientMatrix.toArray(), lr.interceptVector.toArray()
     Z = X @ W.T + b
     P = np.exp(Z - Z.max(axis=1, keepdims=True))
     P /= P.sum(axis=1, keepdims=True)
-    Y = np.eye(k)[y]
+    Y = np.eye(3)[y]
     grad_w = C * (P - Y).T @ X + W          # d/dW of C * total log-loss + ||W||^2 / 2
     grad_b = C * (P - Y).sum(axis=0)         # intercepts are not penalised
-    scale = C * np.abs(X).sum() / len(X)
-    assert np.abs(grad_w).max() / scale < 1e-2
-    assert np.abs(grad_b).max() / len(X) < 1e-2
+    assert np.abs(grad_w).max() < 1e-3 and np.abs(grad_b).max() < 1e-3
 
 
 def test_train_classifier_quality_and_shape(spark, sf001):
