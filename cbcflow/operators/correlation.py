@@ -28,32 +28,6 @@ def _bucket_columns(df: DataFrame, cols: list[str], n_buckets: int) -> DataFrame
     return bz.transform(filled).drop(*[f"_f_{c}" for c in cols])
 
 
-def _average_rank(long: DataFrame, value: str, bucket: str | None, out: str) -> DataFrame:
-    """Average rank (ties share the mean of their positions) of `value` within each pair.
-
-    Rows are ranked inside (pair, value bucket) partitions and shifted by the
-    number of the pair's rows in lower buckets, so no task holds a whole pair.
-    Equal values always share a bucket, so ties are never split. The mean tie
-    position is (rank + rows up to and including the value) / 2, both from one
-    sorted window.
-    """
-    keys = ["pair"] if bucket is None else ["pair", bucket]
-    w = Window.partitionBy(*keys).orderBy(value)
-    upto = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    avg = (F.rank().over(w) + upto) / 2.0
-    if bucket is None:
-        return long.withColumn(out, avg)
-    counts = sorted((r[0], r[1], r[2]) for r in long.groupBy("pair", bucket).count().collect())
-    offsets, run, last = [], 0, None
-    for pair, b, c in counts:
-        if pair != last:
-            run, last = 0, pair
-        offsets.append((pair, float(b), run))
-        run += c
-    off = long.sparkSession.createDataFrame(offsets, f"pair int, {bucket} double, _off long")
-    return long.join(F.broadcast(off), ["pair", bucket]).withColumn(out, F.col("_off") + avg).drop("_off")
-
-
 def spearman_pairs(df: DataFrame, cols: list[str], rows_per_bucket: int = 1_000_000,
                    max_buckets: int = 4096, threshold: float = 0.9) -> DataFrame:
     """column_a, column_b, n, rho, flagged for every pair of `cols` (a before b).
@@ -61,27 +35,89 @@ def spearman_pairs(df: DataFrame, cols: list[str], rows_per_bucket: int = 1_000_
     Each pair uses the rows where both values are present (NULL and NaN are
     missing); rho is the Pearson correlation of the average ranks, NULL when
     fewer than two rows or a constant rank list.
+
+    Plan: repeated measurement vectors collapse into one weighted row
+    (map-side combined) and get a row key fixed by a checkpoint. Each column
+    is ranked once, inside value buckets cut at approximate quantiles, with
+    running weighted counts of every other column's presence: the rank of a
+    value within pair (a, b) is the number of rows with b present and a lower
+    a, plus half the tied ones. The per-column rank vectors are reassembled
+    per row with one aggregate and all pair sums come from one more, so the
+    rows are shuffled about once per column rather than once per pair.
     """
-    clean = df.select(*[nan_to_null(c).alias(c) for c in cols])
-    n = clean.count()
-    n_buckets = int(min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket)))))
-    b = _bucket_columns(clean, cols, n_buckets)
-    pairs = list(itertools.combinations(range(len(cols)), 2))
-    arr = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(cols[i]).alias("x"), F.col(f"b_{cols[i]}").alias("bx"),
-                             F.col(cols[j]).alias("y"), F.col(f"b_{cols[j]}").alias("by"))
-                    for k, (i, j) in enumerate(pairs)])
-    long = b.select(F.explode(arr).alias("_p")).select("_p.*").filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
-    single = n_buckets <= 1
-    long = _average_rank(long, "x", None if single else "bx", "rx")
-    long = _average_rank(long, "y", None if single else "by", "ry")
-    stats = long.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("_rho"))
-    names = df.sparkSession.createDataFrame(
-        [(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "pair int, column_a string, column_b string")
-    out = names.join(stats, "pair", "left").fillna(0, subset=["n"])
-    rho = F.when(F.col("n") >= 2, nan_to_null("_rho"))
-    return out.select("column_a", "column_b", F.col("n").cast("long").alias("n"), rho.alias("rho"),
-                      F.coalesce(F.abs(rho) > threshold, F.lit(False)).alias("flagged"))
+    k = len(cols)
+    names = [f"c{i}" for i in range(k)]
+    clean = df.select(*[nan_to_null(c).alias(n) for c, n in zip(cols, names)])
+    tuples = (clean.groupBy(*names).agg(F.count(F.lit(1)).alias("w"))
+              .withColumn("rid", F.monotonically_increasing_id()).checkpoint())
+    n_rows = tuples.count()
+    wanted = max(math.ceil(n_rows / max(1, rows_per_bucket)), min(64, n_rows // 2000))
+    n_buckets = int(min(max_buckets, max(1, wanted)))
+    tb = _bucket_columns(tuples, names, n_buckets)
+    offsets: dict[int, list[tuple]] = {a: [] for a in range(k)}
+    if n_buckets > 1:
+        present = [F.col(n).isNotNull().cast("long") * F.col("w") for n in names]
+        arr = F.array(*[F.when(F.col(names[a]).isNotNull(), F.struct(
+            F.lit(a).alias("a"), F.col(f"b_{names[a]}").alias("bk"), F.array(*present).alias("p")))
+            for a in range(k)])
+        per = (tb.select(F.explode(arr).alias("e")).filter(F.col("e").isNotNull()).select("e.*")
+               .groupBy("a", "bk").agg(*[F.sum(F.col("p")[b]).alias(f"s{b}") for b in range(k)]).collect())
+        for a in range(k):
+            run = [0] * k
+            for r in sorted((r for r in per if r["a"] == a), key=lambda r: r["bk"]):
+                offsets[a].append((float(r["bk"]), *[int(run[b]) for b in range(k) if b != a]))
+                for b in range(k):
+                    run[b] += int(r[f"s{b}"] or 0)
+    parts = []
+    for a in range(k):
+        others = [b for b in range(k) if b != a]
+        p = tb.filter(F.col(names[a]).isNotNull()).select(
+            "rid", F.col(names[a]).alias("v"), F.col(f"b_{names[a]}").alias("bk"),
+            *[(F.col(names[b]).isNotNull().cast("long") * F.col("w")).alias(f"p{b}") for b in others])
+        if n_buckets > 1:
+            off = df.sparkSession.createDataFrame(
+                offsets[a], "bk double, " + ", ".join(f"o{b} long" for b in others))
+            p = p.join(F.broadcast(off), "bk")
+        else:
+            p = p.withColumns({f"o{b}": F.lit(0).cast("long") for b in others})
+        w = Window.partitionBy("bk").orderBy("v")
+        upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        tied = Window.partitionBy("bk", "v")
+        ranks = {b: F.when(F.col(f"p{b}") > 0, F.col(f"o{b}") + F.sum(f"p{b}").over(upto)
+                           - (F.sum(f"p{b}").over(tied) - 1) / 2.0) for b in others}
+        vec = F.array(*[ranks[b] if b in ranks else F.lit(None).cast("double") for b in range(k)])
+        parts.append(p.select("rid", F.lit(a).alias("a"), vec.alias("r")))
+    long = parts[0]
+    for part in parts[1:]:
+        long = long.unionByName(part)
+    per_row = long.groupBy("rid").agg(F.map_from_entries(F.collect_list(F.struct("a", "r"))).alias("m")).join(
+        tuples.select("rid", "w"), "rid")
+    pairs = list(itertools.combinations(range(k), 2))
+    ranks_of = {(a, b): F.element_at(F.col(f"_m{a}"), b + 1) for a in range(k) for b in range(k) if a != b}
+    per_row = per_row.select("w", *[F.element_at("m", F.lit(a)).alias(f"_m{a}") for a in range(k)])
+    per_row = per_row.select(F.col("w").cast("double").alias("w"),
+                             *[e.alias(f"x{a}_{b}") for (a, b), e in ranks_of.items()])
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        x, y = F.col(f"x{a}_{b}"), F.col(f"x{b}_{a}")
+        wt = F.when(x.isNotNull() & y.isNotNull(), F.col("w"))
+        aggs += [F.sum(wt).alias(f"n{i}"), F.sum(wt * x).alias(f"sx{i}"), F.sum(wt * y).alias(f"sy{i}"),
+                 F.sum(wt * x * x).alias(f"sxx{i}"), F.sum(wt * y * y).alias(f"syy{i}"),
+                 F.sum(wt * x * y).alias(f"sxy{i}")]
+    st = per_row.agg(*aggs).first()
+    out = []
+    for i, (a, b) in enumerate(pairs):
+        n = float(st[f"n{i}"] or 0.0)
+        rho = None
+        if n >= 2:
+            sx, sy = st[f"sx{i}"], st[f"sy{i}"]
+            vx = n * st[f"sxx{i}"] - sx * sx
+            vy = n * st[f"syy{i}"] - sy * sy
+            if vx > 1e-12 * n * st[f"sxx{i}"] and vy > 1e-12 * n * st[f"syy{i}"]:
+                rho = max(-1.0, min(1.0, (n * st[f"sxy{i}"] - sx * sy) / math.sqrt(vx * vy)))
+        out.append((cols[a], cols[b], int(n), rho, rho is not None and abs(rho) > threshold))
+    return df.sparkSession.createDataFrame(
+        out, "column_a string, column_b string, n bigint, rho double, flagged boolean")
 
 
 def theils_u(df: DataFrame, cols: list[str], threshold: float = 0.9) -> DataFrame:
