@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cbcflow.operators.correlation import spearman_pairs, theils_u
 from cbcflow.sources.schemas import MEASUREMENTS

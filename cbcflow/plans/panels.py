@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cbcflow.functions.dates import parse_date_any
 from cbcflow.functions.hashing import unit_hash_sql
-from cbcflow.functions.missing import nan_to_null
 from cbcflow.operators import features, ids, sampling
 from cbcflow.operators.dedupe import latest_per_key
 from cbcflow.functions.missing import nulls_low

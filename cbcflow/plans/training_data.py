@@ -11,7 +11,7 @@ from cbcflow.operators import features, sampling
 from cbcflow.operators.dedupe import latest_per_key
 from cbcflow.operators.labels import fit_label_dictionary, latest_valid_diagnosis
 from cbcflow.operators.lineage import describe_table
-from cbcflow.plans._sql import canonical, latest_panel_order, mean2, missing, num, std2
+from cbcflow.plans._sql import canonical, latest_panel_order, mean2, missing, std2
 from cbcflow.sources.schemas import MEASUREMENTS, MODEL_INPUTS, SCHEMAS
 from cbcflow.sources.tables import read_input
 

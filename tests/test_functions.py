@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import duckdb
-from pyspark.sql import functions as F
 
 from cbcflow.functions import canonical_diagnosis, parse_date_any, row_mean, row_std, row_sum, unit_hash
 from cbcflow.functions.hashing import unit_hash_sql

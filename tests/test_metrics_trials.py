@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from cbcflow.operators.metrics import weighted_metrics
 from cbcflow.operators.quantiles import exact_median, values_at_ranks
