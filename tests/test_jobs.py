@@ -92,3 +92,28 @@ def test_append_matches_columns_by_name(spark):
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b")]
     with pytest.raises(ValueError):
         create_or_append(spark.createDataFrame([(3,)], "k int"), path)
+
+
+def test_label_batches_until_empty_equal_full_table(spark, odd):
+    from cbcflow.operators.ids import diagnosis_arrival_ids
+
+    d = tempfile.mkdtemp(prefix="cbc-labels-")
+    diagnoses = read_input(spark, odd, "diagnoses")
+    dictionary = jobs.stored_dictionary(diagnoses, os.path.join(d, "dict"))
+    again = jobs.stored_dictionary(diagnoses.limit(3), os.path.join(d, "dict"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, dictionary.collect()))
+    ingested = jobs.store_ingested(spark, diagnosis_arrival_ids(diagnoses), os.path.join(d, "ingested"))
+    sink, log = os.path.join(d, "labels"), os.path.join(d, "log")
+
+    def transform(batch, m):
+        return jobs.label_rows(batch, dictionary, RUN)[0]
+
+    runs = 0
+    while jobs.run_batch(ingested, sink, log, "labels", 700, transform, RUN) is not None:
+        runs += 1
+    full = jobs.label_rows(ingested, dictionary, RUN)[0]
+    got = spark.read.parquet(sink).drop(jobs.BATCH)
+    assert runs >= 2
+    assert got.count() == full.count()
+    assert got.exceptAll(full.select(*got.columns)).count() == 0
+    assert read_marker(spark, log, "labels") == ingested.count()
