@@ -128,10 +128,11 @@ def check_string_variants(df: DataFrame, table: str) -> DataFrame:
 def check_duplicates(df: DataFrame, table: str, max_share: float = 0.05) -> DataFrame:
     """1 - distinct rows / rows (NULL = NULL, NaN = NaN, nested fields alike); fail above max_share."""
     groups = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    tot = groups.agg(F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
-    share = 1 - F.col("n_distinct_rows") / F.col("n_rows")
+    tot = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
+                     F.count(F.lit(1)).alias("n_distinct_rows"))
+    share = 1 - F.try_divide(F.col("n_distinct_rows"), F.col("n_rows"))
     return tot.select(F.lit(table).alias("table_name"), "n_rows", "n_distinct_rows",
-                           share.alias("duplicate_share"), (share <= max_share).alias("passed"))
+                           share.alias("duplicate_share"), F.coalesce(share <= max_share, F.lit(True)).alias("passed"))
 
 
 ELIGIBLE = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType, T.BooleanType)
