@@ -16,20 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cbcflow.llm.spans import runs
+from cbcflow.llm.spans import FOLD, runs
 from cbcflow.llm.storage import bound_batches
 
 #: Words in a window; a shorter item is one window.
 WINDOW = 13
 #: One automaton holds this many characters of windows at most (about 40 bytes of memory each).
 AUTOMATON_CHARS = 4_000_000
-#: Words hold digits, letters and everything beyond ASCII; A-Z are lower-cased and all else parts words.
-_FOLD = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
 
 def normal_words(text: bytes) -> list[bytes]:
     """The words of a UTF-8 text."""
-    return text.translate(_FOLD).split()
+    return text.translate(FOLD).split()
 
 
 def item_windows(text: bytes, size: int = WINDOW) -> set[bytes]:
@@ -89,7 +87,7 @@ def _report(text: bytes, words: list[bytes], found: list[tuple[int, int, tuple]]
     np.add.at(change, last, -1)
     np.add.at(change, last - [m[1] for m in found], 1)
     hit = np.cumsum(change)[:-1] > 0
-    begins, stops = runs(np.frombuffer(text.translate(_FOLD), np.uint8) != 32)
+    begins, stops = runs(np.frombuffer(text.translate(FOLD), np.uint8) != 32)
     chars = np.concatenate(([0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)))
     return {
         "n_words": len(words), "n_hit": int(hit.sum()), "items": sorted({i for m in found for i in m[2]}),

@@ -11,6 +11,7 @@ from cbcflow.llm.contamination import contaminated_documents, is_contaminated
 from cbcflow.llm.exact_dedup import exact_duplicates
 from cbcflow.llm.language import identify_languages
 from cbcflow.llm.mixture import mix_sources
+from cbcflow.llm.near_dedup import near_duplicates
 from cbcflow.llm.storage import read_documents
 from cbcflow.llm.token_counts import token_counts
 from cbcflow.llm.token_files import read_token_checksums, write_token_files
@@ -57,6 +58,11 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_checksums(spark, path).withColumnRenamed("id", "doc_id")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the near-duplicate group it belongs to, the group's size, and whether it stays."""
+    return near_duplicates(read_documents(spark, folder))
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the copy that stays, the size of its group of equal texts, and its digest."""
     return exact_duplicates(read_documents(spark, folder)).drop("recipe")

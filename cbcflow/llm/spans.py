@@ -15,6 +15,8 @@ _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: A random 64-bit value for each byte.
 _BYTE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Words hold digits, letters and everything beyond ASCII; A-Z are lower-cased and all else parts words.
+FOLD = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 _powers = {b: np.ones(1, np.uint64) for b in (_BASE, _INVERSE)}
 
 
