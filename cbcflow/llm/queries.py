@@ -12,6 +12,7 @@ from cbcflow.llm.exact_dedup import exact_duplicates
 from cbcflow.llm.language import identify_languages
 from cbcflow.llm.mixture import mix_sources
 from cbcflow.llm.near_dedup import near_duplicates
+from cbcflow.llm.repeated_text import remove_repeated_text
 from cbcflow.llm.storage import read_documents
 from cbcflow.llm.token_counts import token_counts
 from cbcflow.llm.token_files import read_token_checksums, write_token_files
@@ -58,6 +59,14 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_checksums(spark, path).withColumnRenamed("id", "doc_id")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the bytes that repeat 100 earlier ones, and a digest of what is left without them."""
+    found = remove_repeated_text(read_documents(spark, folder))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the near-duplicate group it belongs to, the group's size, and whether it stays."""
     return near_duplicates(read_documents(spark, folder))
