@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cbcflow.llm.spans import SpanMemo, groups_by_size, runs, take_runs
-from cbcflow.llm.storage import bound_batches
+from cbcflow.llm.storage import bound_batches, stored
 
 #: A block is closed when its frames reach this size.
 BLOCK_BYTES = 1 << 20
@@ -192,10 +192,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
     from pyspark.sql.types import StructType
 
     arrow = to_arrow_schema(StructType.fromDDL(layout))
+    # Finding the ranges reads the rows once more, so the encoded texts are written first.
+    frames = stored(
+        docs.select(F.col(id_col).alias("id"), compressed(F.col(text_col)).alias("c")).select("id", "c.n_tokens", "c.frame"),
+        "token-frames",
+    )
     (
-        docs.select(F.col(id_col).alias("id"), compressed(F.col(text_col)).alias("c"))
-        .select("id", "c.n_tokens", "c.frame")
-        .repartitionByRange("id").sortWithinPartitions("id", "n_tokens", "frame")
+        frames.repartitionByRange("id").sortWithinPartitions("id", "n_tokens", "frame")
         .mapInArrow(packed, layout)
         .write.parquet(os.path.join(path, "blocks"))
     )
