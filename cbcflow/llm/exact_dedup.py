@@ -85,8 +85,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "recipes",
     )
     # The digest beside the recipe keeps strings apart that are not valid UTF-8.
-    groups = recipes.groupBy(F.col("recipe").alias("r"), F.col("text_sha256").alias("t")).agg(
-        F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+    # Groups are written first, so that Spark may split the rows of a large one in the join.
+    groups = stored(
+        recipes.groupBy(F.col("recipe").alias("r"), F.col("text_sha256").alias("t")).agg(
+            F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+        ),
+        "equal-texts",
     )
     same = (F.col("recipe") == F.col("r")) & (F.col("text_sha256") == F.col("t"))
     return recipes.join(groups, same).select(

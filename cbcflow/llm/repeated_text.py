@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -258,18 +258,20 @@ def _repeated_runs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return _batch(_REPEATED, key, start << 32 | (end - start))
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(key, id, text) with unique integer keys in the order of ids.
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Column]:
+    """(key, text) with unique integer keys in the order of ids, and the column that gives the id back.
 
     Ids serve as they are if they are whole numbers without a repeat; else
     texts are sorted by id and numbered, with equal ids in the order of texts.
     """
+    kind = docs.schema[id_col].dataType
     given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    whole = isinstance(docs.schema[id_col].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    whole = isinstance(kind, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     if whole and given.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty():
-        return given.select(F.col("id").cast("long").alias("key"), "id", "text")
+        return given.where("id IS NOT NULL").select(F.col("id").cast("long").alias("key"), "text"), F.col("key").cast(kind)
     ordered = given.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
-    return stored(ordered.select(F.monotonically_increasing_id().alias("key"), "id", "text"), "numbered-texts")
+    numbered = stored(ordered.select(F.monotonically_increasing_id().alias("key"), "id", "text"), "numbered-texts")
+    return numbered.where("key IS NOT NULL"), F.col("id")
 
 
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
@@ -283,7 +285,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     binary. Other columns are not read.
     """
     bound_batches(docs.sparkSession)
-    texts = _keyed(docs, id_col, text_col)
+    texts, given_id = _keyed(docs, id_col, text_col)
     spans = (
         texts.select("key", "text").mapInArrow(_find_spans, _SPANS)
         .repartition("route").sortWithinPartitions("anchor", "span", "key", "place")
@@ -296,16 +298,17 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .groupBy("key").agg(F.collect_list(F.struct("place", "anchor", F.col("crowd").isNotNull().alias("crowded"))).alias("spans"))
     )
     compared = (
-        texts.select("key", "text").join(asked, "key").mapInArrow(_fetch_spans, _TEXTS)
+        texts.join(asked, "key").select("key", "text", "spans").mapInArrow(_fetch_spans, _TEXTS)
         .repartition("route").sortWithinPartitions("route", "key", "place").mapInArrow(_sort_spans, _REPEATED)
     )
     repeated = matched.where("repeated").select("key", "place").union(compared)
     by_text = repeated.groupBy("key").agg(F.collect_list("place").alias("runs"))
+    # Both joins of the texts are on their key, so Spark shuffles the texts once.
     cut = F.arrow_udf(_cut_runs, "struct<removed array<struct<start long, end long>>, kept binary>")
     return (
         texts.join(by_text, "key", "left")
-        .select("id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "runs").alias("cut"))
-        .select(F.col("id").alias(id_col), "n_bytes", "cut.removed", "cut.kept")
+        .select(given_id.alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "runs").alias("cut"))
+        .select(id_col, "n_bytes", "cut.removed", "cut.kept")
     )
 
 
