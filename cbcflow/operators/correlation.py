@@ -5,119 +5,67 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cbcflow.functions.missing import nan_to_null
+from cbcflow.sources.workspace import new_run_dir
 
 
-def _bucket_columns(df: DataFrame, cols: list[str], n_buckets: int) -> DataFrame:
-    """Add b_<c> = value bucket of c, from approximate quantiles fixed as constants."""
-    if n_buckets <= 1:
-        return df.withColumns({f"b_{c}": F.lit(0.0) for c in cols})
-    probs = [k / n_buckets for k in range(1, n_buckets)]
-    bounds = df.approxQuantile(cols, probs, 1.0 / (4 * n_buckets))
-    splits = []
-    for b in bounds:
-        inner = sorted(set(float(v) for v in b if v is not None and math.isfinite(v)))
-        splits.append([float("-inf"), *inner, float("inf")] if inner else [float("-inf"), 0.0, float("inf")])
-    filled = df.withColumns({f"_f_{c}": F.coalesce(F.col(c), F.lit(0.0)) for c in cols})
-    bz = Bucketizer(splitsArray=splits, inputCols=[f"_f_{c}" for c in cols],
-                    outputCols=[f"b_{c}" for c in cols], handleInvalid="keep")
-    return bz.transform(filled).drop(*[f"_f_{c}" for c in cols])
+def _value_ranks(clean: DataFrame, k: int) -> DataFrame:
+    """(a, v, n, r): for value v of column a, its rows with each column present and their average rank.
+
+    Only one row per distinct value is ranked, never data rows, so a value
+    that fills much of the table is one row per task when it is shuffled.
+    """
+    present = F.array(*[F.col(f"c{b}").isNotNull().cast("long") for b in range(k)])
+    values = F.array(*[F.struct(F.lit(a).alias("a"), F.col(f"c{a}").alias("v")) for a in range(k)])
+    counts = (
+        clean.select(F.explode(values).alias("e"), present.alias("p")).where("e.v IS NOT NULL")
+        .groupBy("e.a", "e.v").agg(*[F.sum(F.col("p")[b]).alias(f"n{b}") for b in range(k)])
+    )
+    upto = Window.partitionBy("a").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = [F.sum(f"n{b}").over(upto) - (F.col(f"n{b}") - 1) / 2.0 for b in range(k)]
+    return counts.select("a", "v", F.array(*[f"n{b}" for b in range(k)]).alias("n"), F.array(*ranks).alias("r"))
 
 
-def spearman_pairs(df: DataFrame, cols: list[str], rows_per_bucket: int = 1_000_000,
-                   max_buckets: int = 4096, threshold: float = 0.9) -> DataFrame:
+def spearman_pairs(df: DataFrame, cols: list[str], threshold: float = 0.9) -> DataFrame:
     """column_a, column_b, n, rho, flagged for every pair of `cols` (a before b).
 
     Each pair uses the rows where both values are present (NULL and NaN are
     missing); rho is the Pearson correlation of the average ranks, NULL when
     fewer than two rows or a constant rank list.
 
-    Plan: repeated measurement vectors collapse into one weighted row
-    (map-side combined) and get a row key fixed by a checkpoint. Each column
-    is ranked once, inside value buckets cut at approximate quantiles, with
-    running weighted counts of every other column's presence: the rank of a
-    value within pair (a, b) is the number of rows with b present and a lower
-    a, plus half the tied ones. The per-column rank vectors are reassembled
-    per row with one aggregate and all pair sums come from one more, so the
-    rows are shuffled about once per column rather than once per pair.
+    Ranks depend on a value and the other column's presence alone, so they are
+    computed on counts per distinct value and joined back to the rows, which
+    are then read once for the sums of products. Sums and squares of the ranks
+    follow from the counts.
     """
-    k = len(cols)
-    names = [f"c{i}" for i in range(k)]
-    clean = df.select(*[nan_to_null(c).alias(n) for c, n in zip(cols, names)])
-    tuples = (clean.groupBy(*names).agg(F.count(F.lit(1)).alias("w"))
-              .withColumn("rid", F.monotonically_increasing_id()).checkpoint())
-    n_rows = tuples.count()
-    wanted = max(math.ceil(n_rows / max(1, rows_per_bucket)), min(64, n_rows // 2000))
-    n_buckets = int(min(max_buckets, max(1, wanted)))
-    tb = _bucket_columns(tuples, names, n_buckets)
-    offsets: dict[int, list[tuple]] = {a: [] for a in range(k)}
-    if n_buckets > 1:
-        present = [F.col(n).isNotNull().cast("long") * F.col("w") for n in names]
-        arr = F.array(*[F.when(F.col(names[a]).isNotNull(), F.struct(
-            F.lit(a).alias("a"), F.col(f"b_{names[a]}").alias("bk"), F.array(*present).alias("p")))
-            for a in range(k)])
-        per = (tb.select(F.explode(arr).alias("e")).filter(F.col("e").isNotNull()).select("e.*")
-               .groupBy("a", "bk").agg(*[F.sum(F.col("p")[b]).alias(f"s{b}") for b in range(k)]).collect())
-        for a in range(k):
-            run = [0] * k
-            for r in sorted((r for r in per if r["a"] == a), key=lambda r: r["bk"]):
-                offsets[a].append((float(r["bk"]), *[int(run[b]) for b in range(k) if b != a]))
-                for b in range(k):
-                    run[b] += int(r[f"s{b}"] or 0)
-    parts = []
+    k, spark = len(cols), df.sparkSession
+    clean = df.select(*[nan_to_null(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    path = new_run_dir(spark, "value-ranks")
+    _value_ranks(clean, k).write.parquet(path)
+    table = spark.read.parquet(path)
+    squares = {r["a"]: r for r in table.groupBy("a").agg(
+        *[F.sum(F.col("n")[b]).alias(f"n{b}") for b in range(k)],
+        *[F.sum(F.col("n")[b] * F.col("r")[b] * F.col("r")[b]).alias(f"s{b}") for b in range(k)]).collect()}
+    ranked = clean
     for a in range(k):
-        others = [b for b in range(k) if b != a]
-        p = tb.filter(F.col(names[a]).isNotNull()).select(
-            "rid", F.col(names[a]).alias("v"), F.col(f"b_{names[a]}").alias("bk"),
-            *[(F.col(names[b]).isNotNull().cast("long") * F.col("w")).alias(f"p{b}") for b in others])
-        if n_buckets > 1:
-            off = df.sparkSession.createDataFrame(
-                offsets[a], "bk double, " + ", ".join(f"o{b} long" for b in others))
-            p = p.join(F.broadcast(off), "bk")
-        else:
-            p = p.withColumns({f"o{b}": F.lit(0).cast("long") for b in others})
-        w = Window.partitionBy("bk").orderBy("v")
-        upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        tied = Window.partitionBy("bk", "v")
-        ranks = {b: F.when(F.col(f"p{b}") > 0, F.col(f"o{b}") + F.sum(f"p{b}").over(upto)
-                           - (F.sum(f"p{b}").over(tied) - 1) / 2.0) for b in others}
-        vec = F.array(*[ranks[b] if b in ranks else F.lit(None).cast("double") for b in range(k)])
-        parts.append(p.select("rid", F.lit(a).alias("a"), vec.alias("r")))
-    long = parts[0]
-    for part in parts[1:]:
-        long = long.unionByName(part)
-    per_row = long.groupBy("rid").agg(F.map_from_entries(F.collect_list(F.struct("a", "r"))).alias("m")).join(
-        tuples.select("rid", "w"), "rid")
+        own = table.where(F.col("a") == a).select(F.col("v").alias(f"v{a}"), F.col("r").alias(f"r{a}"))
+        ranked = ranked.join(own, F.col(f"c{a}") == F.col(f"v{a}"), "left").drop(f"v{a}")
     pairs = list(itertools.combinations(range(k), 2))
-    ranks_of = {(a, b): F.element_at(F.col(f"_m{a}"), b + 1) for a in range(k) for b in range(k) if a != b}
-    per_row = per_row.select("w", *[F.element_at("m", F.lit(a)).alias(f"_m{a}") for a in range(k)])
-    per_row = per_row.select(F.col("w").cast("double").alias("w"),
-                             *[e.alias(f"x{a}_{b}") for (a, b), e in ranks_of.items()])
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(f"x{a}_{b}"), F.col(f"x{b}_{a}")
-        wt = F.when(x.isNotNull() & y.isNotNull(), F.col("w"))
-        aggs += [F.sum(wt).alias(f"n{i}"), F.sum(wt * x).alias(f"sx{i}"), F.sum(wt * y).alias(f"sy{i}"),
-                 F.sum(wt * x * x).alias(f"sxx{i}"), F.sum(wt * y * y).alias(f"syy{i}"),
-                 F.sum(wt * x * y).alias(f"sxy{i}")]
-    st = per_row.agg(*aggs).first()
+    products = ranked.agg(*[F.sum(F.col(f"r{a}")[b] * F.col(f"r{b}")[a]).alias(f"p{a}_{b}") for a, b in pairs]).first()
     out = []
-    for i, (a, b) in enumerate(pairs):
-        n = float(st[f"n{i}"] or 0.0)
+    for a, b in pairs:
+        n = float(squares[a][f"n{b}"]) if a in squares else 0.0
         rho = None
         if n >= 2:
-            sx, sy = st[f"sx{i}"], st[f"sy{i}"]
-            vx = n * st[f"sxx{i}"] - sx * sx
-            vy = n * st[f"syy{i}"] - sy * sy
-            if vx > 1e-12 * n * st[f"sxx{i}"] and vy > 1e-12 * n * st[f"syy{i}"]:
-                rho = max(-1.0, min(1.0, (n * st[f"sxy{i}"] - sx * sy) / math.sqrt(vx * vy)))
+            centre = n * (n + 1) ** 2 / 4  # n times the squared mean rank
+            vx, vy = squares[a][f"s{b}"] - centre, squares[b][f"s{a}"] - centre
+            if min(vx, vy) > 1e-12 * centre:
+                rho = max(-1.0, min(1.0, (products[f"p{a}_{b}"] - centre) / math.sqrt(vx * vy)))
         out.append((cols[a], cols[b], int(n), rho, rho is not None and abs(rho) > threshold))
-    return df.sparkSession.createDataFrame(
-        out, "column_a string, column_b string, n bigint, rho double, flagged boolean")
+    return spark.createDataFrame(out, "column_a string, column_b string, n bigint, rho double, flagged boolean")
 
 
 def theils_u(df: DataFrame, cols: list[str], threshold: float = 0.9) -> DataFrame:

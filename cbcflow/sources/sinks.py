@@ -11,23 +11,43 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def _located(spark: SparkSession, path: str):
+    """The path and the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _located(spark, path)
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
+    p, fs = _located(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at `path`, or None when it was never written."""
+    """The table at `path`, or None when nothing was written there yet.
+
+    A partitioned write without rows leaves a folder without data files, which
+    counts as absent too.
+    """
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def align_by_name(df: DataFrame, target_columns: list[str]) -> DataFrame:

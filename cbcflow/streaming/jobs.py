@@ -14,7 +14,7 @@ from cbcflow.operators.linear import load_linear_model, score_linear
 from cbcflow.plans.jobs import stamp_audit_columns
 from cbcflow.plans.models import production_version
 from cbcflow.sources.schemas import schema_of
-from cbcflow.sources.sinks import overwrite_partitions, read_table
+from cbcflow.sources.sinks import is_folder, overwrite_partitions, read_table
 from cbcflow.sources.tables import read_input
 from cbcflow.sources.workspace import new_run_dir
 
@@ -30,6 +30,12 @@ def panel_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
     return reader.parquet(source_dir)
 
 
+def stored_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """The `blood_panels` table of a folder of tables as a stream, be it one file or a folder of files."""
+    table = os.path.join(folder, "blood_panels.parquet")
+    return panel_stream(spark, table) if is_folder(spark, table) else panel_stream(spark, folder, "blood_panels.parquet")
+
+
 def run_available(stream: DataFrame, handle_batch, checkpoint: str) -> None:
     """Process everything that has arrived (possibly in several micro-batches), then stop."""
     q = (stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
@@ -93,26 +99,27 @@ def _sink_rows(spark: SparkSession, sink: str, like: DataFrame) -> DataFrame:
     return out.drop(EPOCH) if out is not None else like.limit(0)
 
 
-def stream_ingest_panels(spark: SparkSession, folder: str, file_glob: str = "blood_panels.parquet") -> DataFrame:
+def stream_ingest_panels(spark: SparkSession, folder: str) -> DataFrame:
     """Panels read as a stream into the ingested table; a restart with no new files adds nothing."""
     run = new_run_dir(spark, "stream_ingest_panels")
     sink, ledger, ck = (os.path.join(run, x) for x in ("panels", "ledger", "checkpoint"))
     for _ in range(2):
-        run_available(panel_stream(spark, folder, file_glob), ingest_handler(sink, ledger), ck)
-    return _sink_rows(spark, sink, read_input(spark, folder, "blood_panels"))
+        run_available(stored_panels(spark, folder), ingest_handler(sink, ledger), ck)
+    like = stamp_audit_columns(read_input(spark, folder, "blood_panels"), dt.datetime(1970, 1, 1))
+    return _sink_rows(spark, sink, like.withColumn("id", F.lit(0)))
 
 
-def stream_prepare_features(spark: SparkSession, folder: str, file_glob: str = "blood_panels.parquet") -> DataFrame:
+def stream_prepare_features(spark: SparkSession, folder: str) -> DataFrame:
     """Row statistics for panels read as a stream, exactly once across restarts."""
     run = new_run_dir(spark, "stream_prepare_features")
     sink, ck = os.path.join(run, "features"), os.path.join(run, "checkpoint")
     for _ in range(2):
-        run_available(panel_stream(spark, folder, file_glob), features_handler(sink), ck)
+        run_available(stored_panels(spark, folder), features_handler(sink), ck)
     like = features.add_row_statistics(read_input(spark, folder, "blood_panels"))
     return _sink_rows(spark, sink, like)
 
 
-def stream_inference(spark: SparkSession, folder: str, file_glob: str = "blood_panels.parquet",
+def stream_inference(spark: SparkSession, folder: str,
                      model_name: str = "cbc_diagnosis") -> DataFrame:
     """Panels read as a stream and scored with the production model, exactly once."""
     run = new_run_dir(spark, "stream_inference")
@@ -120,7 +127,7 @@ def stream_inference(spark: SparkSession, folder: str, file_glob: str = "blood_p
     weights = read_input(spark, folder, "model_weights")
     model = load_linear_model(weights, model_name, production_version(weights, model_name))
     for _ in range(2):
-        run_available(panel_stream(spark, folder, file_glob), inference_handler(sink, model), ck)
+        run_available(stored_panels(spark, folder), inference_handler(sink, model), ck)
     out = read_table(spark, sink)
     if out is None:
         return spark.createDataFrame([], "index bigint, received_at timestamp_ntz, prediction string, "

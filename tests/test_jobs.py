@@ -117,3 +117,33 @@ def test_label_batches_until_empty_equal_full_table(spark, odd):
     assert got.count() == full.count()
     assert got.exceptAll(full.select(*got.columns)).count() == 0
     assert read_marker(spark, log, "labels") == ingested.count()
+
+
+def _until_nothing_is_left(job, spark, folder, state):
+    parts = []
+    while True:
+        part = job(spark, folder, batch_size=400, run_at=RUN, state_dir=state)
+        rows = part.collect()
+        if not rows:
+            return parts
+        parts += rows
+
+
+def test_registered_jobs_continue_where_they_stopped(spark, sf0001):
+    state = tempfile.mkdtemp(prefix="cbc-state-")
+    got = _until_nothing_is_left(jobs.prepare_features_batch, spark, sf0001, os.path.join(state, "features"))
+    full = jobs.prepare_features_full(spark, sf0001, run_at=RUN)
+    assert sorted(r["id"] for r in got) == list(range(1, full.count() + 1))
+    got = _until_nothing_is_left(jobs.prepare_labels_batch, spark, sf0001, os.path.join(state, "labels"))
+    assert sorted(map(str, got)) == sorted(map(str, jobs.prepare_labels_full(spark, sf0001, run_at=RUN).collect()))
+    assert jobs.ingest_panels(spark, sf0001, state_dir=os.path.join(state, "ingest")).count() > 0
+    assert jobs.ingest_panels(spark, sf0001, state_dir=os.path.join(state, "ingest")).count() == 0
+
+
+def test_batches_without_rows_do_not_stop_a_job(spark):
+    d = tempfile.mkdtemp(prefix="cbc-empty-")
+    sink, log = os.path.join(d, "sink"), os.path.join(d, "log")
+    kept = [jobs.run_batch(_ids_table(spark, 9), sink, log, "t", 3, lambda b, m: b.where("id > 3 AND id < 7"), RUN).count()
+            for _ in range(3)]
+    assert kept == [0, 3, 0]
+    assert read_marker(spark, log, "t") == 9

@@ -51,3 +51,12 @@ def test_replayed_micro_batch_replaces_its_partition(spark, sf0001):
     n = batch.count()
     assert out.count() == 2 * n
     assert sorted(r[0] for r in out.select("id").collect()) == list(range(1, 2 * n + 1))
+
+
+def test_table_stored_as_folder_streams_the_same_rows(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="cbc-parts-")
+    panels = read_input(spark, sf0001, "blood_panels")
+    panels.repartition(3).write.parquet(os.path.join(folder, "blood_panels.parquet"))
+    whole, parts = streams.stream_prepare_features(spark, sf0001), streams.stream_prepare_features(spark, folder)
+    assert parts.count() == panels.count()
+    assert parts.exceptAll(whole.select(*parts.columns)).count() == 0
