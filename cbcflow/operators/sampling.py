@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cbcflow.functions.hashing import unit_hash
+from cbcflow.sources.workspace import new_run_dir
 
 
 def hash_split(df: DataFrame, key: str, fraction: float = 0.2, seed: int = 42,
@@ -46,12 +47,11 @@ def exact_test_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int
     The cut-off is found without a global sort: u is split into equal-width
     buckets, bucket counts (a small aggregate) locate the bucket holding the
     cut-off, and only that bucket is ranked by a window. The input is read
-    several times, so it is persisted (memory and disk; a lost block is
-    recomputed from the deterministic input).
+    several times, so it is first written to the shared working folder.
     """
-    from pyspark import StorageLevel
-
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_run_dir(df.sparkSession, "split-input")
+    df.write.parquet(path)
+    df = df.sparkSession.read.schema(df.schema).parquet(path)
     n = df.count()
     n_test = math.ceil(test_size * n)
     u = unit_hash(seed, key)
