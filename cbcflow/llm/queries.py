@@ -12,6 +12,7 @@ from cbcflow.llm.exact_dedup import exact_duplicates
 from cbcflow.llm.language import identify_languages
 from cbcflow.llm.mixture import mix_sources
 from cbcflow.llm.near_dedup import near_duplicates
+from cbcflow.llm.repeated_lines import remove_repeated_lines
 from cbcflow.llm.repeated_text import remove_repeated_text
 from cbcflow.llm.storage import read_documents
 from cbcflow.llm.token_counts import token_counts
@@ -67,6 +68,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the lines that repeat earlier ones, as byte offsets, and the text without them."""
+    return remove_repeated_lines(read_documents(spark, folder))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the near-duplicate group it belongs to, the group's size, and whether it stays."""
     return near_duplicates(read_documents(spark, folder))
