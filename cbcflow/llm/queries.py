@@ -12,6 +12,7 @@ from cbcflow.llm.exact_dedup import exact_duplicates
 from cbcflow.llm.language import identify_languages
 from cbcflow.llm.mixture import mix_sources
 from cbcflow.llm.near_dedup import near_duplicates
+from cbcflow.llm.quality import score_quality
 from cbcflow.llm.repeated_lines import remove_repeated_lines
 from cbcflow.llm.repeated_text import remove_repeated_text
 from cbcflow.llm.storage import read_documents
@@ -73,6 +74,11 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_lines(read_documents(spark, folder))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that it is of good quality."""
+    return score_quality(read_documents(spark, folder), spark.read.parquet(os.path.join(folder, "labels.parquet")))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the near-duplicate group it belongs to, the group's size, and whether it stays."""
     return near_duplicates(read_documents(spark, folder))
