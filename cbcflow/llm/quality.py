@@ -3,7 +3,8 @@
 Two classifiers see different things: one the words and characters of a text,
 the other its source, language and length. Both learn from labelled documents;
 over several rounds each labels the unlabelled ones it is surest of for the
-other. Their calibrated log-odds are averaged to score all documents.
+other. Given the label, the views count as independent: their calibrated
+log-odds add up, less the log-odds of the label itself that both contain.
 """
 
 from __future__ import annotations
@@ -24,15 +25,18 @@ TRAIN_DOCS = 3_000
 #: Rounds of exchange, and the share of unlabelled documents each view labels for the other per class and round.
 ROUNDS, SHARE = 3, 0.05
 METADATA = ("source", "lang")
+#: The bucket of repetitions: a byte that UTF-8 never uses.
+REPEATED = 0xFF
 
 Row = tuple[np.ndarray, np.ndarray]
 
 
 def text_view(text: bytes) -> Row:
-    """Hashed words and raw bytes of a text, each as a share."""
+    """Hashed words, raw bytes and repetitions of the word before, each as a share."""
     words = [256 + zlib.crc32(w) % (BUCKETS - 256) for w in text.translate(FOLD).split()]
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=BUCKETS) / max(1, len(text)) * 10
     counts += np.bincount(np.array(words, np.int64), minlength=BUCKETS) / max(1, len(words)) * 10
+    counts[REPEATED] = sum(a == b for a, b in zip(words, words[1:])) / max(1, len(words)) * 10
     used = np.flatnonzero(counts)
     return used, counts[used]
 
@@ -71,37 +75,56 @@ def co_train(labelled: list[tuple[Row, Row]], labels: np.ndarray, others: list[t
     return [(*m, fit_temperature(_logits(m, [r[v] for r in held]), labels[apart])) for v, m in enumerate(models)]
 
 
+def _views(text: bytes, metadata: list) -> tuple[Row, Row]:
+    return text_view(text), metadata_view(len(text), tuple(metadata))
+
+
+def _features(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+    """Both views of each document."""
+    pairs = zip(texts.cast(pa.binary()).fill_null(b"").to_pylist(), metadata.to_pylist(), strict=True)
+    rows = [[{"buckets": b, "values": v} for b, v in _views(text, meta)] for text, meta in pairs]
+    return pa.array(rows, pa.list_(pa.struct([("buckets", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))])))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality", metadata: tuple[str, ...] = METADATA, train_docs: int = TRAIN_DOCS) -> DataFrame:
     """One row per input row: id, score (0 to 1, the probability of label 1).
 
-    `labels` holds ids and labels 0 or 1; other labels are ignored. NULL
-    counts as the empty text and as a metadata value of its own. Without labels
-    all scores are 0.5. Repeated rows stay apart.
+    `labels` holds ids and labels 0 or 1; other labels are ignored. About
+    `train_docs` documents with a label and as many without train the
+    classifiers; of rows that repeat an id one is used. NULL counts as the empty
+    text and as a metadata value of its own. Without labels all scores are 0.5.
+    Repeated rows stay apart.
     """
     spark = docs.sparkSession
     bound_batches(spark)
+    about = F.array(*(F.col(m).cast("string") for m in metadata))
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("of")).agg(F.max(label_col).cast("int").alias("label"))
-    draw = F.pmod(F.xxhash64(F.lit(9), id_col), F.lit(1_000_000))
-    ids = docs.select(id_col, draw.alias("draw")).join(known, F.col(id_col) == F.col("of"), "left")
-    n = ids.agg(F.count("label").alias("labelled"), F.count(F.lit(1)).alias("all")).first()
-    part = F.when(F.col("label").isNotNull(), train_docs / max(1, n["labelled"])).otherwise(train_docs / max(1, n["all"] - n["labelled"]))
-    chosen = ids.where(F.col("draw") < part * 1_000_000).select("of", F.col(id_col).alias("chosen"), "label", "draw")
-    sample = docs.select(id_col, text_col, *metadata).join(chosen, F.col(id_col) == F.col("chosen")).orderBy("draw", id_col).collect()
-    views = [(r["label"], (text_view((r[text_col] or "").encode("utf-8", "replace")),
-                           metadata_view(len((r[text_col] or "").encode("utf-8", "replace")), tuple(r[m] for m in metadata)))) for r in sample]
-    labelled = [(y, v) for y, v in views if y is not None]
-    if not labelled:
+    ids = docs.select(F.col(id_col).alias("id")).join(known, F.col("id") == F.col("of"), "left")
+    n = ids.agg(F.count("label").alias("labelled"), F.count(F.lit(1)).alias("all"), F.avg("label").alias("good")).first()
+    if not n["labelled"]:
         return docs.select(id_col, F.lit(0.5).alias("score"))
+    share = F.when(F.col("label").isNotNull(), train_docs / n["labelled"]).otherwise(train_docs / max(1, n["all"] - n["labelled"]))
+    draw = F.pmod(F.xxhash64(F.lit(9), "id"), F.lit(1_000_000))
+    chosen = ids.where(draw < share * 1_000_000).groupBy(F.col("id").alias("chosen")).agg(F.max("label").alias("label"))
+    features = F.arrow_udf(_features, "array<struct<buckets array<int>, values array<double>>>")
+    sample = (
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), about.alias("about"))
+        .join(chosen, F.col("id") == F.col("chosen")).select("id", "label", features("text", "about").alias("views"))
+        .groupBy("id").agg(F.min(F.struct("label", "views")).alias("row")).orderBy(F.xxhash64("id"), "id").select("row.*").collect()
+    )
+    rows = [(r["label"], tuple((np.array(v["buckets"], np.int64), np.array(v["values"])) for v in r["views"])) for r in sample]
+    known_rows = [(y, v) for y, v in rows if y is not None]
     models = spark.sparkContext.broadcast(
-        co_train([v for _, v in labelled], np.array([y for y, _ in labelled]), [v for y, v in views if y is None]))
-
-    def scored(texts: pa.Array, *columns: pa.Array) -> pa.Array:
-        raw, out = texts.cast(pa.binary()).fill_null(b"").to_pylist(), []
-        for text, *values in zip(raw, *(c.to_pylist() for c in columns), strict=True):
-            rows = text_view(text), metadata_view(len(text), tuple(values))
-            logits = sum(_logits(m[:2], [r])[0] / m[2] for m, r in zip(models.value, rows, strict=True)) / 2
-            out.append(float(softmax(logits)[1]))
+        co_train([v for _, v in known_rows], np.array([y for y, _ in known_rows], np.int64), [v for y, v in rows if y is None]))
+    prior = np.log((n["good"] * n["labelled"] + 1) / ((1 - n["good"]) * n["labelled"] + 1))
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        out = []
+        for text, meta in zip(texts.cast(pa.binary()).fill_null(b"").to_pylist(), metadata.to_pylist(), strict=True):
+            odds = [np.diff(_logits(m[:2], [view])[0])[0] / m[2] for m, view in zip(models.value, _views(text, meta), strict=True)]
+            out.append(float(softmax(np.array([0.0, sum(odds) - prior]))[1]))
         return pa.array(out, pa.float64())
 
-    return docs.select(id_col, F.arrow_udf(scored, "double")(text_col, *metadata).alias("score"))
+    return docs.select(id_col, scored(text_col, about).alias("score"))

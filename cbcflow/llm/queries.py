@@ -75,8 +75,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the probability that it is of good quality."""
-    return score_quality(read_documents(spark, folder), spark.read.parquet(os.path.join(folder, "labels.parquet")))
+    """Per document: the probability that it is of good quality, and whether it is likelier good than not."""
+    scores = score_quality(read_documents(spark, folder), spark.read.parquet(os.path.join(folder, "labels.parquet")))
+    return scores.withColumn("kept", F.col("score") >= 0.5)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
