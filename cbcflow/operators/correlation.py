@@ -96,3 +96,31 @@ def theils_u(df: DataFrame, cols: list[str], threshold: float = 0.9) -> DataFram
     h = j.groupBy("column_x", "column_y").agg(F.sum("_hx").alias("hx"), F.sum("_hxy").alias("hxy"))
     u = F.when(F.col("hx") <= 1e-15, F.lit(1.0)).otherwise((F.col("hx") - F.col("hxy")) / F.col("hx"))
     return h.select("column_x", "column_y", u.alias("theils_u"), (u > threshold).alias("flagged"))
+
+
+def correlation_ratios(df: DataFrame, categories: list[str], measurements: list[str], threshold: float = 0.9) -> DataFrame:
+    """category_column, measurement, n, correlation_ratio, flagged for every such pair.
+
+    The ratio is the root of the share of a measurement's variance that lies
+    between categories: 0 if all its values are equal, NULL without values.
+    NULL is a category of its own; NULL and NaN measurements are left out. Only
+    counts, means and variances per category leave the first, map-side combined
+    aggregate.
+    """
+    def moments(m):
+        v = nan_to_null(m)
+        return F.struct(F.lit(m).alias("measurement"), F.count(v).alias("k"), F.avg(v).alias("mean"), F.var_pop(v).alias("var"),
+                        F.min(v).alias("low"), F.max(v).alias("high"))
+
+    per_category = None
+    for c in categories:
+        part = df.groupBy(F.col(c).cast("string").alias("value")).agg(F.array(*map(moments, measurements)).alias("m"))
+        part = part.select(F.lit(c).alias("category_column"), F.explode("m").alias("m")).select("category_column", "m.*")
+        per_category = part if per_category is None else per_category.unionByName(part)
+    pair = Window.partitionBy("category_column", "measurement")
+    centred = per_category.withColumn("off", F.col("mean") - F.try_divide(F.sum(F.col("k") * F.col("mean")).over(pair), F.sum("k").over(pair)))
+    sums = centred.groupBy("category_column", "measurement").agg(
+        F.sum("k").alias("n"), F.sum(F.col("k") * F.col("off") ** 2).alias("between"), F.sum(F.col("k") * F.col("var")).alias("within"),
+        (F.min("low") == F.max("high")).alias("constant"))
+    ratio = F.when(F.col("constant"), 0.0).otherwise(F.sqrt(F.try_divide("between", F.col("between") + F.col("within"))))
+    return sums.select("category_column", "measurement", "n", ratio.alias("correlation_ratio"), (ratio > threshold).alias("flagged"))

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _bound(value) -> Column:
+    """A bound as a timestamp without zone; whole numbers are milliseconds since 1970 in UTC."""
+    if isinstance(value, int) or (isinstance(value, str) and value.strip().lstrip("-").isdigit()):
+        value = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(value))).isoformat(" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def time_filter(df: DataFrame, time_col: str, start=None, end=None) -> DataFrame:
     """Keep start <= time <= end; no filter at all if either bound is empty, "0" or NULL.
 
-    The range reaches the Parquet scan as pushed filters.
+    Bounds are timestamps, their text, or milliseconds since 1970 (UTC). The range reaches the Parquet scan as pushed filters.
     """
     def unset(v):
         return v is None or (isinstance(v, str) and v.strip() in ("", "0")) or v == 0
@@ -17,7 +26,7 @@ def time_filter(df: DataFrame, time_col: str, start=None, end=None) -> DataFrame
     if unset(start) or unset(end):
         return df
     c = F.col(time_col)
-    return df.filter((c >= F.lit(start).cast("timestamp_ntz")) & (c <= F.lit(end).cast("timestamp_ntz")))
+    return df.filter((c >= _bound(start)) & (c <= _bound(end)))
 
 
 def table_extent(df: DataFrame, table_name: str, time_col: str, start=None, end=None) -> DataFrame:

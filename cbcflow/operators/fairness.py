@@ -158,67 +158,24 @@ SIGNIFICANCE_TESTS = {
 }
 
 
-def _betacf(a, b, x, iters=300, eps=1e-15):
-    """Continued fraction of the regularised incomplete beta (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if np.all(np.abs(delta - 1.0) < eps):
-            break
-    return h
-
-
-def regularized_beta(x, a, b):
-    """I_x(a, b) for arrays x in [0, 1] and positive a, b."""
-    x = np.asarray(x, dtype=float)
-    a = np.broadcast_to(np.asarray(a, dtype=float), x.shape).copy()
-    b = np.broadcast_to(np.asarray(b, dtype=float), x.shape).copy()
-    out = np.full(x.shape, np.nan)
-    ok = (x >= 0) & (x <= 1) & (a > 0) & (b > 0)
-    out[ok & (x == 0)] = 0.0
-    out[ok & (x == 1)] = 1.0
-    inner = ok & (x > 0) & (x < 1)
-    if inner.any():
-        xi, ai, bi = x[inner], a[inner], b[inner]
-        lbeta = np.array([math.lgamma(p + q) - math.lgamma(p) - math.lgamma(q) for p, q in zip(ai, bi)])
-        front = np.exp(lbeta + ai * np.log(xi) + bi * np.log1p(-xi))
-        direct = xi < (ai + 1.0) / (ai + bi + 2.0)
-        res = np.empty(xi.shape)
-        if direct.any():
-            res[direct] = front[direct] * _betacf(ai[direct], bi[direct], xi[direct]) / ai[direct]
-        if (~direct).any():
-            nd = ~direct
-            res[nd] = 1.0 - front[nd] * _betacf(bi[nd], ai[nd], 1.0 - xi[nd]) / bi[nd]
-        out[inner] = res
-    return out
-
-
 def student_t_two_sided(t, df):
-    """Two-sided p-value of Student's t: I_{df/(df+t^2)}(df/2, 1/2)."""
-    t = np.asarray(t, dtype=float)
-    df = np.asarray(df, dtype=float)
-    return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
+    """Two-sided p-values of Student's t, by integrating its density over the tails.
+
+    With t = sqrt(df) * tan(angle) the density is proportional to
+    cos(angle) ** (df - 1). The integral ends where that has fallen by
+    exp(-40), or at a right angle, and its nodes crowd towards that end.
+    """
+    t, power = np.abs(np.asarray(t, dtype=float)), np.asarray(df, dtype=float) - 1
+    start = np.arctan2(t, np.sqrt(power + 1))
+    with np.errstate(divide="ignore"):
+        fall = np.where(power > 0, np.exp(-40 / np.maximum(power, 0)), 0.0)
+    width = np.arccos(np.cos(start) * fall) - start
+    nodes, weights = np.polynomial.legendre.leggauss(128)
+    left = (1 - nodes) / 2  # share of the way still to go, before crowding
+    angles = start[:, None] + width[:, None] * (1 - left**4)
+    log_scale = np.array([math.lgamma(p / 2 + 1) - math.lgamma((p + 1) / 2) for p in power]) - math.log(math.pi) / 2
+    density = np.exp(log_scale[:, None] + power[:, None] * np.log1p(-np.minimum(np.sin(angles) ** 2, 1 - 1e-16)) / 2)
+    return np.minimum(1.0, width * ((density * 4 * left**3) @ weights))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -6,7 +6,7 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cbcflow.operators.correlation import spearman_pairs, theils_u
+from cbcflow.operators.correlation import correlation_ratios, spearman_pairs, theils_u
 from cbcflow.sources.schemas import MEASUREMENTS
 from cbcflow.sources.tables import read_input
 
@@ -53,3 +53,27 @@ CATEGORICAL_ASSOCIATION_SQL = (
     "CASE WHEN hx <= 1e-15 THEN 1.0 ELSE (hx - hxy) / hx END AS u FROM (\n"
     + "\nUNION ALL ".join(_theil_sql(x, y) for x in PATIENT_CATEGORIES for y in PATIENT_CATEGORIES if x != y)
     + "))")
+
+
+PANEL_CATEGORIES = ["site_id", "analyzer", "sex", "ethnic_group"]
+
+
+def correlation_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """How far site, analyzer, sex and ethnic group explain each measurement."""
+    panels = read_input(spark, folder, "blood_panels").select("patient_id", "site_id", "analyzer", *MEASUREMENTS)
+    patients = read_input(spark, folder, "patients").select("patient_id", "sex", "ethnic_group")
+    return correlation_ratios(panels.join(patients, "patient_id", "left"), PANEL_CATEGORIES, list(MEASUREMENTS))
+
+
+def _ratio_sql(c, m):
+    return (f"SELECT '{c}' AS category_column, '{m}' AS measurement, count(*) AS n, CASE WHEN min(v) = max(v) THEN 0 "
+            f"ELSE sqrt(sum((own - overall) ** 2) / sum((v - overall) ** 2)) END AS correlation_ratio FROM ("
+            f"SELECT v, avg(v) OVER (PARTITION BY c) AS own, avg(v) OVER () AS overall FROM ("
+            f"SELECT {c} AS c, {m} AS v FROM blood_panels LEFT JOIN patients USING (patient_id)) "
+            f"WHERE v IS NOT NULL AND NOT isnan(v))")
+
+
+CORRELATION_RATIO_SQL = (
+    "SELECT *, correlation_ratio > 0.9 AS flagged FROM (\n"
+    + "\nUNION ALL ".join(_ratio_sql(c, m) for c in PANEL_CATEGORIES for m in MEASUREMENTS)
+    + ")")

@@ -28,3 +28,11 @@ def test_bernoulli_membership_depends_on_key_only(spark):
     dup = df.unionByName(df)
     s1 = sampling.bernoulli_sample(dup, "index", 0.1, 123).groupBy("index").count().collect()
     assert all(r["count"] == 2 for r in s1)
+
+
+def test_time_filter_reads_epoch_milliseconds(spark):
+    from cbcflow.operators.extent import time_filter
+
+    rows = spark.sql("SELECT id, timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(id) AS t FROM range(10)")
+    for start, end in ((1704153600000, 1704326400000), ("1704153600000", "1704326400000"), ("2024-01-02", "2024-01-04")):
+        assert [r.id for r in time_filter(rows, "t", start, end).orderBy("id").collect()] == [1, 2, 3]
