@@ -12,6 +12,7 @@ from cbcflow.llm.exact_dedup import exact_duplicates
 from cbcflow.llm.language import identify_languages
 from cbcflow.llm.mixture import mix_sources
 from cbcflow.llm.near_dedup import near_duplicates
+from cbcflow.llm.phrases import mine_phrases
 from cbcflow.llm.quality import score_quality
 from cbcflow.llm.repeated_lines import remove_repeated_lines
 from cbcflow.llm.repeated_text import remove_repeated_text
@@ -88,3 +89,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the copy that stays, the size of its group of equal texts, and its digest."""
     return exact_duplicates(read_documents(spark, folder)).drop("recipe")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: its 2,000 strongest phrases of two or three words."""
+    return mine_phrases(read_documents(spark, folder))
