@@ -34,8 +34,8 @@ FOLD_PIECES = bytes(
 )
 #: Texts are counted in blocks of so many bytes; three word numbers of a block fit into 63 bits.
 BLOCK_BYTES = 8 << 20
-#: A bundle holds the stripes of about so many words of text.
-BUNDLE_WORDS = 4_000_000
+#: A bundle holds the stripes of about so many words of text; there are more than LEAST_BUNDLES.
+BUNDLE_WORDS, LEAST_BUNDLES = 1_000_000, 256
 #: A word is very common if it makes up more than one in so many words; so there are at most as many.
 COMMON = 512
 #: Entries that a task holds before it merges them.
@@ -216,7 +216,7 @@ def count_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     )
     total = words.agg(F.sum("n")).head()[0] or 0
     common = [r["word"] for r in words.where(F.col("n") * COMMON > total).select("word").distinct().collect()]
-    bundles = 64 + total // BUNDLE_WORDS
+    bundles = LEAST_BUNDLES + total // BUNDLE_WORDS
     parts = (
         texts.mapInArrow(_build_stripes(bundles, pa.array([w.encode() for w in common], pa.binary())), BUNDLE)
         .repartition("lang", "bundle").sortWithinPartitions("lang", "bundle")
