@@ -59,7 +59,7 @@ class ChatTemplate:
     def controls(self) -> list[str]:
         """The strings that texts must not hold, each once."""
         used = (self.begin, self.before_role, self.before_text, self.after_text, *self.reserved)
-        return sorted({c.strip() for c in used})
+        return sorted({c.strip() for c in used} - {""})
 
     def _pattern(self, extra: str) -> str:
         """A control string with any number of backslashes, `extra` before them, after its first character."""

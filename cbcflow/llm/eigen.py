@@ -64,7 +64,7 @@ def leading_values(diagonal: np.ndarray, off: np.ndarray, most: int) -> np.ndarr
 def leading_vectors(diagonal: np.ndarray, off: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Unit eigenvectors of the tridiagonal matrix as columns, one for each of the falling `values`."""
     matrix = np.diag(diagonal) + np.diag(off, 1) + np.diag(off, -1)
-    norm = max(np.abs(matrix).sum(axis=0).max(), np.finfo(float).tiny)
+    norm = np.abs(matrix).sum(axis=0).max() or 1.0
     random = np.random.default_rng(1)
     found = np.zeros((len(diagonal), len(values)))
     first = 0
