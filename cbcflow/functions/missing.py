@@ -22,6 +22,12 @@ def nulls_low(c: Column | str) -> list[Column]:
     return [v.isNotNull().cast("int"), F.coalesce(v, F.lit(0.0))]
 
 
+def missing_first(c: Column | str) -> list[Column]:
+    """Ascending sort keys of a double column: NULL first, then NaN, then values."""
+    c = F.col(c) if isinstance(c, str) else c
+    return [c.isNotNull().asc(), (~F.isnan(c)).asc_nulls_first(), c.asc_nulls_first()]
+
+
 def trim_blank(c: Column | str) -> Column:
     """Strip leading and trailing white space of any kind (Unicode aware)."""
     c = F.col(c) if isinstance(c, str) else c

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cbcflow.functions.dates import ntz_micros
@@ -15,16 +17,20 @@ def with_canonical_label(diagnoses: DataFrame, src: str = "Diagnosis",
     return diagnoses.withColumn(out, canonical_diagnosis(src))
 
 
-def latest_valid_diagnosis(diagnoses: DataFrame, key: str = "index",
-                           time_col: str = "recorded_at") -> DataFrame:
-    """Per key, the label of the latest row with a valid label (ties: alphabetical first).
+def newest_diagnosis(before: dt.datetime | None = None, time_col: str = "recorded_at") -> Column:
+    """Aggregate over valid labels: the latest one (recorded before an instant, if given; ties: alphabetical first).
 
-    `min(struct(-time, label))` is combined map-side, so a key recoded many
-    times never gathers its rows in one task.
+    It is combined map-side, so a key recoded many times never gathers its rows in one task.
     """
+    coded = F.struct((-ntz_micros(time_col)).alias("age"), "label")
+    return F.min(coded if before is None else F.when(F.col(time_col) < F.lit(before), coded))
+
+
+def latest_valid_diagnosis(diagnoses: DataFrame, key: str = "index",
+                           time_col: str = "recorded_at") -> DataFrame:
+    """Per key, the label of the latest row with a valid label (ties: alphabetical first)."""
     d = with_canonical_label(diagnoses).filter(F.col("label").isNotNull())
-    best = F.min(F.struct((-ntz_micros(time_col)).alias("t"), F.col("label").alias("l")))
-    return d.groupBy(key).agg(best.alias("_b")).select(key, F.col("_b.l").alias("label"))
+    return d.groupBy(key).agg(newest_diagnosis(time_col=time_col).alias("_b")).select(key, "_b.label")
 
 
 def fit_label_dictionary(diagnoses: DataFrame, src: str = "Diagnosis") -> DataFrame:

@@ -42,8 +42,15 @@ _PANEL_REST = ["patient_id", "site_id", "analyzer", "collected_at", "draw_date"]
     [m for m in MEASUREMENTS if m != "HGB"] + ["comment"]
 
 # Arrival order of panels with every tie broken (matches the Spark numbering).
-PANEL_ORDER = ('received_at, "index", ' + num("HGB") + " NULLS FIRST, "
-               + ", ".join(f"{c} NULLS FIRST" for c in _PANEL_REST) + ", HGB NULLS FIRST")
+PANEL_ORDER = ('received_at, "index", '
+               + ", ".join(f"{c} IS NOT NULL, NOT isnan({c}), {c}" if c in MEASUREMENTS else f"{c} NULLS FIRST"
+                           for c in ["HGB", *_PANEL_REST]))
+
+
+def newest_measurements_order() -> str:
+    """ORDER BY for the newest measurements of a panel: received_at, then the greater HGB, then the others; missing lowest."""
+    return "received_at DESC, " + ", ".join(
+        f"{num(c)} DESC NULLS LAST" for c in ["HGB", *[m for m in MEASUREMENTS if m != "HGB"]])
 
 
 def latest_panel_order(cols) -> str:

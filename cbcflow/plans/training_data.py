@@ -2,34 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cbcflow.functions.hashing import unit_hash_sql
-from cbcflow.functions.missing import is_missing, nulls_low
+from cbcflow.functions.missing import nan_to_null
 from cbcflow.operators import features, sampling
-from cbcflow.operators.dedupe import latest_per_key
-from cbcflow.operators.labels import fit_label_dictionary, latest_valid_diagnosis
+from cbcflow.operators.labels import fit_label_dictionary, newest_diagnosis, with_canonical_label
 from cbcflow.operators.lineage import describe_table
-from cbcflow.plans._sql import canonical, latest_panel_order, mean2, missing, std2
+from cbcflow.plans._sql import canonical, mean2, missing, newest_measurements_order, std2
 from cbcflow.sources.schemas import MEASUREMENTS, MODEL_INPUTS, SCHEMAS
 from cbcflow.sources.tables import read_input
 
 TRAINING_COLUMNS = ("index", *MODEL_INPUTS, "label")
 
 
+def newest_measurements(before: dt.datetime | None = None) -> Column:
+    """Aggregate: the measurements of a panel's newest version (received before an instant, if given).
+
+    Of versions received together the greater HGB wins, then the other
+    measurements in their order; missing values are lowest and come out as NULL.
+    """
+    version = F.struct("received_at", *[nan_to_null(m).alias(m) for m in ("HGB", *[m for m in MEASUREMENTS if m != "HGB"])])
+    return F.max(version if before is None else F.when(F.col("received_at") < F.lit(before), version))
+
+
+def _complete_rows(rows: DataFrame, *more: str) -> DataFrame:
+    """Rows of (index, panel, truth) with their statistics; those missing any model input are dropped."""
+    flat = rows.select(*more, "index", "panel.*", F.col("truth.label").alias("label"))
+    complete = features.add_row_statistics(flat).dropna(subset=list(MODEL_INPUTS))
+    return complete.select(*more, *TRAINING_COLUMNS)
+
+
 def build_training_set(panels: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """One complete labelled row per panel key.
+    """One complete labelled row per panel key: its newest version joined with its latest valid diagnosis."""
+    newest = panels.groupBy("index").agg(newest_measurements().alias("panel"))
+    truth = with_canonical_label(diagnoses).where("label IS NOT NULL").groupBy("index").agg(newest_diagnosis().alias("truth"))
+    return _complete_rows(newest.join(truth, "index"))
+
+
+def training_sets_at(panels: DataFrame, diagnoses: DataFrame, instants: Sequence[dt.datetime]) -> DataFrame:
+    """The training set as it was at each of several instants, told apart by the column `as_of`.
 
-    Latest panel version (received_at, then greatest HGB) joined with the
-    latest valid diagnosis; rows missing any model input are dropped.
+    Only panels received and diagnoses recorded before an instant count for it.
+    All instants share one aggregate per table and one join.
     """
-    needed = panels.select("index", "received_at", *MEASUREMENTS)
-    latest = latest_per_key(needed, ["index"], [F.col("received_at"), *nulls_low("HGB")])
-    truth = latest_valid_diagnosis(diagnoses)
-    rows = features.add_row_statistics(latest.join(truth, "index"))
-    complete = ~F.greatest(*[is_missing(c) for c in MODEL_INPUTS])
-    return rows.filter(complete).select(*TRAINING_COLUMNS)
+    newest = panels.groupBy("index").agg(F.array(*[newest_measurements(t) for t in instants]).alias("panels"))
+    truths = with_canonical_label(diagnoses).where("label IS NOT NULL").groupBy("index").agg(
+        F.array(*[newest_diagnosis(t) for t in instants]).alias("truths"))
+    times = F.array(*[F.lit(t) for t in instants])
+    at = newest.join(truths, "index").select("index", F.explode(F.arrays_zip(
+        times.alias("as_of"), F.col("panels").alias("panel"), F.col("truths").alias("truth"))).alias("at"))
+    known = at.select("index", "at.*").where("panel IS NOT NULL AND truth IS NOT NULL")
+    return _complete_rows(known, "as_of")
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +67,7 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _LATEST_PANEL_SQL = f"""SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY "index" ORDER BY {latest_panel_order(MEASUREMENTS)}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY "index" ORDER BY {newest_measurements_order()}) AS rn
     FROM blood_panels) WHERE rn = 1"""
 
 _TRUTH_SQL = f"""SELECT "index", label FROM (
