@@ -33,16 +33,20 @@ def latest_valid_diagnosis(diagnoses: DataFrame, key: str = "index",
     return d.groupBy(key).agg(newest_diagnosis(time_col=time_col).alias("_b")).select(key, "_b.label")
 
 
+def count_labels(diagnoses: DataFrame, src: str = "Diagnosis") -> DataFrame:
+    """label, n of the valid canonical labels, repeated rows counted each time."""
+    valid = with_canonical_label(diagnoses, src).filter(F.col("label").isNotNull())
+    return valid.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+
+
 def fit_label_dictionary(diagnoses: DataFrame, src: str = "Diagnosis") -> DataFrame:
     """label, n, code: codes 0, 1, ... (as doubles) by n descending, then label.
 
     The count is a distributed aggregate; the ranking runs on the handful of
     distinct labels only.
     """
-    counts = (with_canonical_label(diagnoses, src).filter(F.col("label").isNotNull())
-              .groupBy("label").agg(F.count(F.lit(1)).alias("n")))
     w = Window.orderBy(F.col("n").desc(), F.col("label"))
-    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
+    return count_labels(diagnoses, src).withColumn("code", (F.row_number().over(w) - 1).cast("double"))
 
 
 def encode_labels(df: DataFrame, dictionary: DataFrame, src: str = "Diagnosis",

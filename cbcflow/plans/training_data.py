@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from cbcflow.functions.hashing import unit_hash_sql
 from cbcflow.functions.missing import nan_to_null
 from cbcflow.operators import features, sampling
-from cbcflow.operators.labels import fit_label_dictionary, newest_diagnosis, with_canonical_label
+from cbcflow.operators.labels import count_labels, newest_diagnosis, with_canonical_label
 from cbcflow.operators.lineage import describe_table
 from cbcflow.plans._sql import canonical, mean2, missing, newest_measurements_order, std2
+from cbcflow.sources.label_codes import grow_label_codes
 from cbcflow.sources.schemas import MEASUREMENTS, MODEL_INPUTS, SCHEMAS
 from cbcflow.sources.tables import read_input
+from cbcflow.sources.workspace import new_run_dir
 
 TRAINING_COLUMNS = ("index", *MODEL_INPUTS, "label")
 
@@ -87,9 +90,15 @@ WHERE """
 TRAINING_SET_SQL = _TRAINING_SQL
 
 
-def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """Label codes fitted once over the whole label table (most frequent = 0)."""
-    return fit_label_dictionary(read_input(spark, folder, "diagnoses"))
+def label_dictionary(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Label codes fitted over the whole label table (most frequent = 0) and stored under `state_dir`.
+
+    Training and label jobs with the same `state_dir` use these codes. Codes
+    stored by earlier runs stay; labels that are new since get the next ones.
+    """
+    counts = count_labels(read_input(spark, folder, "diagnoses"))
+    codes = grow_label_codes(counts, os.path.join(state_dir or new_run_dir(spark, "label-dictionary"), "label_codes"))
+    return counts.join(F.broadcast(codes), "label")
 
 
 LABEL_DICTIONARY_SQL = f"""
