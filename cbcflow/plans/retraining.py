@@ -50,8 +50,7 @@ def retrain_at(panels: DataFrame, diagnoses: DataFrame, state_dir: str, instants
     codes = {}
     for instant in missing:
         counts = rows_at(instant).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-        grown = grow_label_codes(counts, os.path.join(state_dir, "label_codes"))
-        codes[instant] = {r["label"]: r["code"] for r in grown.join(counts, "label", "left_semi").collect()}
+        codes[instant] = grow_label_codes(counts, os.path.join(state_dir, "label_codes"))
 
     def fit(instant: dt.datetime):
         tagged = sampling.exact_test_split(rows_at(instant), "index")

@@ -15,7 +15,7 @@ from cbcflow.operators import features, sampling
 from cbcflow.operators.labels import count_labels, newest_diagnosis, with_canonical_label
 from cbcflow.operators.lineage import describe_table
 from cbcflow.plans._sql import canonical, mean2, missing, newest_measurements_order, std2
-from cbcflow.sources.label_codes import grow_label_codes
+from cbcflow.sources.label_codes import codes_table, grow_label_codes
 from cbcflow.sources.schemas import MEASUREMENTS, MODEL_INPUTS, SCHEMAS
 from cbcflow.sources.tables import read_input
 from cbcflow.sources.workspace import new_run_dir
@@ -98,7 +98,7 @@ def label_dictionary(spark: SparkSession, folder: str, state_dir: str | None = N
     """
     counts = count_labels(read_input(spark, folder, "diagnoses"))
     codes = grow_label_codes(counts, os.path.join(state_dir or new_run_dir(spark, "label-dictionary"), "label_codes"))
-    return counts.join(F.broadcast(codes), "label")
+    return counts.join(F.broadcast(codes_table(spark, codes)), "label")
 
 
 LABEL_DICTIONARY_SQL = f"""

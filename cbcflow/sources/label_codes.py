@@ -7,32 +7,34 @@ so a stopped write leaves the dictionary as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cbcflow.sources.sinks import read_table
+from cbcflow.sources.sinks import path_exists
 
 CODES_SCHEMA = "label string, code double"
 
 
-def read_label_codes(spark: SparkSession, path: str) -> DataFrame:
-    """label, code of the dictionary at `path`; no rows if there is none yet."""
-    stored = read_table(spark, path)
-    return spark.createDataFrame([], CODES_SCHEMA) if stored is None else stored.select("label", "code")
+def read_label_codes(spark: SparkSession, path: str) -> dict[str, float]:
+    """The code of each label in the dictionary at `path`; empty if there is none yet."""
+    return dict(map(tuple, spark.read.schema(CODES_SCHEMA).parquet(path).collect())) if path_exists(spark, path) else {}
 
 
-def grow_label_codes(counts: DataFrame, path: str) -> DataFrame:
+def grow_label_codes(counts: DataFrame, path: str) -> dict[str, float]:
     """Give the labels of `counts` (label, n) that have no code the next ones, by n descending, then label.
 
-    Returns the whole dictionary. Labels are few (one row per class), so the
-    new ones are ranked in one task.
+    Returns the whole dictionary, which has one entry per class.
     """
     spark = counts.sparkSession
-    known = read_label_codes(spark, path)
-    free = known.agg(F.coalesce(F.max("code") + 1, F.lit(0.0))).first()[0]
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), "label"))
-    new = counts.join(known, "label", "left_anti").select("label", (rank - 1 + F.lit(free)).cast("double").alias("code"))
-    rows = new.collect()
-    if rows:
+    codes = read_label_codes(spark, path)
+    new = sorted((-r["n"], r["label"]) for r in counts.collect() if r["label"] not in codes)
+    if new:
+        free = int(max(codes.values(), default=-1)) + 1
+        rows = [(label, float(free + i)) for i, (_, label) in enumerate(new)]
         spark.createDataFrame(rows, CODES_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-    return read_label_codes(spark, path)
+        codes |= dict(rows)
+    return codes
+
+
+def codes_table(spark: SparkSession, codes: dict[str, float]) -> DataFrame:
+    """The dictionary as a table of label, code."""
+    return spark.createDataFrame(list(codes.items()), CODES_SCHEMA)

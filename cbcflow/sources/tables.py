@@ -17,12 +17,13 @@ from cbcflow.sources.schemas import SCHEMAS
 
 @dataclass(frozen=True)
 class TableRef:
-    """A table named by optional catalog, schema and table, with its key."""
+    """A table named by optional catalog, schema and table, with its key and partition columns."""
 
     table: str
     schema: str | None = None
     catalog: str | None = None
     keys: tuple[str, ...] = ()
+    partitions: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:

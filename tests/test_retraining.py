@@ -85,13 +85,13 @@ def test_training_twice_gives_versions_one_and_two(spark, sf0001, tmp_path):
 
 def test_label_codes_only_grow(spark, sf0001, tmp_path):
     path = str(tmp_path / "label_codes")
-    assert read_label_codes(spark, path).count() == 0
+    assert read_label_codes(spark, path) == {}
     for counts, want in (
         ([("b", 2), ("a", 2), ("c", 9)], {"c": 0, "a": 1, "b": 2}),
         ([("d", 1), ("e", 50), ("c", 1)], {"c": 0, "a": 1, "b": 2, "e": 3, "d": 4}),
         ([], {"c": 0, "a": 1, "b": 2, "e": 3, "d": 4}),
     ):
         out = grow_label_codes(spark.createDataFrame(counts, "label string, n long"), path)
-        assert {r.label: r.code for r in out.collect()} == want
+        assert out == want == read_label_codes(spark, path)
     first = label_dictionary(spark, sf0001, state_dir=str(tmp_path / "state"))
     assert sorted(first.collect()) == sorted(label_dictionary(spark, sf0001, state_dir=str(tmp_path / "state")).collect())
