@@ -92,3 +92,16 @@ def test_time_filter_reaches_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "received_at" in plan.split("PushedFilters")[1][:300]
     assert "ReadSchema: struct<received_at" in plan
+
+
+def test_cut_trees_equal_a_shorter_fit(spark, tmp_path):
+    # Made-up rows with a target that needs several trees.
+    rng = np.random.default_rng(8)
+    rows = [(float(a), float(b), float(a * b > 0.1), 1.0 + (i % 3)) for i, (a, b) in enumerate(rng.normal(size=(500, 2)))]
+    df = spark.createDataFrame(rows, "a double, b double, y double, w double").coalesce(1)
+    long, short = (learners.fit_boosted(df, ["a", "b"], "y", "w", n, max_depth=3) for n in (12, 5))
+    cut = learners.first_trees(long, 5)
+    cut.write().save(str(tmp_path / "cut"))
+    scores = [[r.probability for r in learners.class_scores(m, df).collect()] for m in (short, cut, type(cut).load(str(tmp_path / "cut")))]
+    assert scores[0] == scores[1] == scores[2]
+    assert cut.stages[-1].getNumTrees == 5
