@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cbcflow.functions.dates import ntz_micros
 from cbcflow.functions.missing import nan_to_null
 from cbcflow.operators.quantiles import exact_median
+from cbcflow.sources.sinks import read_table
 from cbcflow.sources.tables import read_input
 from cbcflow.sources.workspace import new_run_dir
 
@@ -29,6 +30,16 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
         *[F.col(f"r.{c}").alias(c) for c in REVIEW_COLUMNS])
 
 
+STORED_REVIEW = (("_reviewed_at", "timestamp_ntz"), ("_review_id", "long"), ("acceptance_status", "string"), ("accepted_time", "long"),
+                 ("accepted_by_id", "string"), ("accepted_by_name", "string"), ("moderated_label", "string"))
+
+
+def _later(new: str, old: str) -> Column:
+    """Whether the review in columns with prefix `new` is later than the one with prefix `old`, if there is any."""
+    latest = F.struct(f"{new}_reviewed_at", f"{new}_review_id") > F.struct(f"{old}_reviewed_at", f"{old}_review_id")
+    return F.col(f"{new}_reviewed_at").isNotNull() & (F.col(f"{old}_reviewed_at").isNull() | latest)
+
+
 def merge_reviews(scored: DataFrame, reviews: DataFrame) -> DataFrame:
     """The scored table with each score's acceptance columns from its latest review.
 
@@ -37,32 +48,56 @@ def merge_reviews(scored: DataFrame, reviews: DataFrame) -> DataFrame:
     later, so re-applying the same reviews changes nothing and the arrival
     order of reviews does not matter. Reviews of unknown scores are ignored.
     """
-    incoming = latest_reviews(reviews)
     if "_reviewed_at" not in scored.columns:
-        scored = scored.withColumns({
-            "_reviewed_at": F.lit(None).cast("timestamp_ntz"), "_review_id": F.lit(None).cast("long"),
-            "acceptance_status": F.lit(None).cast("string"), "accepted_time": F.lit(None).cast("long"),
-            "accepted_by_id": F.lit(None).cast("string"), "accepted_by_name": F.lit(None).cast("string"),
-            "moderated_label": F.lit(None).cast("string")})
-    inc = incoming.select("score_id", *[F.col(c).alias(f"_new_{c}") for c in incoming.columns if c != "score_id"])
-    j = scored.join(inc, "score_id", "left")
-    newer = F.col("_new__reviewed_at").isNotNull() & (
-        F.col("_reviewed_at").isNull()
-        | (F.struct("_new__reviewed_at", "_new__review_id") > F.struct("_reviewed_at", "_review_id")))
-    kept = ["_reviewed_at", "_review_id", *REVIEW_COLUMNS]
-    j = j.withColumns({c: F.when(newer, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in kept})
-    return j.drop(*[c for c in j.columns if c.startswith("_new_")])
-
-
-def review_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The scored table keyed by score_id with reviews merged in (written, then read back)."""
+        scored = scored.withColumns({name: F.lit(None).cast(kind) for name, kind in STORED_REVIEW})
+    incoming = latest_reviews(reviews)
+    joined = scored.join(incoming.select("score_id", *[F.col(c).alias(f"_new{c}") for c, _ in STORED_REVIEW]), "score_id", "left")
+    return joined.select(*[
+        F.when(_later("_new", ""), F.col(f"_new{c}")).otherwise(F.col(c)).alias(c) if c in dict(STORED_REVIEW) else F.col(c)
+        for c in scored.columns])
+
+
+#: A stored score table is dealt to so many partitions by its key.
+BUCKETS = 64
+
+
+def store_reviews(scores: DataFrame, reviews: DataFrame, path: str, buckets: int = BUCKETS) -> DataFrame:
+    """Merge scores and their reviews into the table at `path`; returns the table.
+
+    The table is partitioned by a hash of score_id, and only partitions with a
+    new score or a later review are written again; the others keep their files.
+    `buckets` must be the same for all calls on one table.
+    """
+    spark = scores.sparkSession
+    bucket = F.pmod(F.xxhash64("score_id"), F.lit(buckets)).cast("int")
+    stored = read_table(spark, path)
+    if stored is None:
+        merged = merge_reviews(scores, reviews).withColumn("bucket", bucket)
+        merged.repartition("bucket").write.partitionBy("bucket").mode("append").parquet(path)
+        return spark.read.parquet(path)
+    known = stored.select("score_id", "_reviewed_at", "_review_id")
+    new = scores.join(known, "score_id", "left_anti")
+    incoming = latest_reviews(reviews).select("score_id", *[F.col(c).alias(f"_new{c}") for c in ("_reviewed_at", "_review_id")])
+    changed = new.select("score_id").union(known.join(incoming, "score_id").where(_later("_new", "")).select("score_id"))
+    touched = [r[0] for r in changed.select(bucket).distinct().collect()]
+    if touched:
+        old = stored.where(F.col("bucket").isin(touched))
+        rows = old.unionByName(new.withColumn("bucket", bucket), allowMissingColumns=True)
+        merged = merge_reviews(rows, reviews.where(bucket.isin(touched)))
+        merged.repartition("bucket").write.partitionBy("bucket").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return spark.read.parquet(path)
+
+
+def review_upsert(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """The scored table keyed by score_id with all reviews merged in.
+
+    With the same `state_dir`, each run merges into the table that is there.
+    """
     scores = read_input(spark, folder, "panel_scores").select(
         "score_id", "index", "model_version", "predicted_label").dropDuplicates(["score_id"])
-    merged = merge_reviews(scores, read_input(spark, folder, "panel_reviews"))
-    path = os.path.join(new_run_dir(spark, "scored_reviews"), "table")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("score_id", "index", "model_version", "predicted_label",
-                                           *REVIEW_COLUMNS)
+    path = os.path.join(state_dir or new_run_dir(spark, "review_upsert"), "reviewed_scores")
+    return store_reviews(scores, read_input(spark, folder, "panel_reviews"), path).select(
+        "score_id", "index", "model_version", "predicted_label", *REVIEW_COLUMNS)
 
 
 REVIEW_UPSERT_SQL = """WITH s AS (SELECT DISTINCT ON (score_id) score_id, "index", model_version, predicted_label FROM panel_scores),
