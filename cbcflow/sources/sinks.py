@@ -34,6 +34,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The data files at `path` (a file or a folder) with the time of their last change."""
+    p, fs = _located(spark, path)
+    found, files = fs.listFiles(p, True), {}
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files[status.getPath().toString()] = status.getModificationTime()
+    return files
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at `path`, or None when nothing was written there yet.
 
