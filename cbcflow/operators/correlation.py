@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cbcflow.functions.missing import nan_to_null
+from cbcflow.operators.running import running_sums
 from cbcflow.sources.workspace import new_run_dir
 
 
@@ -24,9 +25,8 @@ def _value_ranks(clean: DataFrame, k: int) -> DataFrame:
         clean.select(F.explode(values).alias("e"), present.alias("p")).where("e.v IS NOT NULL")
         .groupBy("e.a", "e.v").agg(*[F.sum(F.col("p")[b]).alias(f"n{b}") for b in range(k)])
     )
-    upto = Window.partitionBy("a").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = [F.sum(f"n{b}").over(upto) - (F.col(f"n{b}") - 1) / 2.0 for b in range(k)]
-    return counts.select("a", "v", F.array(*[f"n{b}" for b in range(k)]).alias("n"), F.array(*ranks).alias("r"))
+    ranks = [F.col(f"upto_n{b}") - (F.col(f"n{b}") - 1) / 2.0 for b in range(k)]
+    return running_sums(counts, "a", "v", [f"n{b}" for b in range(k)]).select("a", "v", F.array(*[f"n{b}" for b in range(k)]).alias("n"), F.array(*ranks).alias("r"))
 
 
 def spearman_pairs(df: DataFrame, cols: list[str], threshold: float = 0.9) -> DataFrame:

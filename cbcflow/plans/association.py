@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cbcflow.operators.correlation import correlation_ratios, spearman_pairs, theils_u
+from cbcflow.operators.drift import measurement_drift
 from cbcflow.sources.schemas import MEASUREMENTS
 from cbcflow.sources.tables import read_input
 
@@ -77,3 +79,30 @@ CORRELATION_RATIO_SQL = (
     "SELECT *, correlation_ratio > 0.9 AS flagged FROM (\n"
     + "\nUNION ALL ".join(_ratio_sql(c, m) for c in PANEL_CATEGORIES for m in MEASUREMENTS)
     + ")")
+
+
+#: The production model learned from panels received before this day.
+LEARNED_UNTIL = dt.datetime(2025, 4, 1)
+
+
+def feature_drift(spark: SparkSession, folder: str, cut: dt.datetime = LEARNED_UNTIL) -> DataFrame:
+    """How far each month's measurements have moved from those that the production model learned from."""
+    return measurement_drift(read_input(spark, folder, "blood_panels"), MEASUREMENTS, "received_at", cut)
+
+
+_PARTS_SQL = ", ".join(f"avg(CAST(part = {i} AS INTEGER))" for i in range(11))
+FEATURE_DRIFT_SQL = f"""WITH v AS (
+  UNPIVOT (SELECT CASE WHEN received_at >= TIMESTAMP '2025-04-01' THEN date_trunc('month', received_at)::DATE END AS month,
+           {", ".join(f"coalesce({m}, 'nan'::DOUBLE) AS {m}" for m in MEASUREMENTS)} FROM blood_panels)
+  ON {", ".join(MEASUREMENTS)} INTO NAME measurement VALUE value),
+e AS (SELECT measurement, quantile_disc(value, [{", ".join(f"{i / 10}" for i in range(1, 10))}]) AS edges
+      FROM v WHERE month IS NULL AND NOT isnan(value) GROUP BY measurement),
+p AS (SELECT v.month, v.measurement, e.edges IS NOT NULL AS known,
+             CASE WHEN isnan(value) THEN 10 ELSE {" + ".join(f"coalesce(CAST(edges[{i}] < value AS INTEGER), 0)" for i in range(1, 10))} END AS part
+      FROM v LEFT JOIN e USING (measurement)),
+s AS (SELECT month, measurement, count(*) AS n, bool_or(known) AS known, unnest([{_PARTS_SQL}]) AS share, unnest(range(11)) AS part
+      FROM p GROUP BY month, measurement)
+SELECT c.month, c.measurement, any_value(c.n) AS n, max(c.share) FILTER (WHERE c.part = 10) AS missing_share,
+       sum((greatest(c.share, 0.0001) - greatest(b.share, 0.0001)) * ln(greatest(c.share, 0.0001) / greatest(b.share, 0.0001))) AS psi
+FROM s c LEFT JOIN s b ON b.month IS NULL AND b.known AND b.measurement = c.measurement AND b.part = c.part
+WHERE c.month IS NOT NULL GROUP BY c.month, c.measurement"""

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cbcflow.functions.dates import ntz_micros
-from cbcflow.functions.missing import nan_to_null
+from cbcflow.functions.missing import nan_to_null, trim_blank
+from cbcflow.operators.labels import latest_valid_diagnosis, with_canonical_label
 from cbcflow.operators.quantiles import exact_median
+from cbcflow.plans._sql import canonical
 from cbcflow.sources.sinks import read_table
 from cbcflow.sources.tables import read_input
 from cbcflow.sources.workspace import new_run_dir
@@ -140,3 +142,33 @@ def approx_binarize_at_median(spark: SparkSession, folder: str, accuracy: int =
     thr = s.agg(F.percentile_approx(nan_to_null("p_anemia"), 0.5, accuracy).alias("t")).first()["t"]
     return binarize(s.withColumn("threshold", F.lit(thr).cast("double")), "p_anemia", thr).select(
         "score_id", "p_anemia", "threshold", "high")
+
+
+def reviewed_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """One label per panel for the next training: the latest review's, else the coded diagnosis.
+
+    An amended review gives its own label, an accepted one the label that the
+    model predicted; reviews without a valid label don't count.
+    """
+    reviews = read_input(spark, folder, "panel_reviews").withColumn("status", F.lower(trim_blank("status"))).where("status IN ('amended', 'accepted')")
+    predicted = read_input(spark, folder, "panel_scores").groupBy("score_id").agg(F.first("predicted_label").alias("predicted_label"))
+    given = F.when(F.col("status") == "amended", F.col("moderated_label")).otherwise(F.col("predicted_label"))
+    valid = with_canonical_label(reviews.join(predicted, "score_id", "left").withColumn("given", given), "given").where("label IS NOT NULL")
+    latest = valid.groupBy("index").agg(F.max(F.struct("reviewed_at", "review_id", "label")).alias("r")).select("index", F.col("r.label").alias("reviewed"))
+    coded = latest_valid_diagnosis(read_input(spark, folder, "diagnoses")).withColumnRenamed("label", "coded_label")
+    return latest.join(coded, "index", "full").select(
+        "index", F.coalesce("reviewed", "coded_label").alias("label"), "coded_label",
+        F.when(F.col("reviewed").isNotNull(), "review").otherwise("coded").alias("source"),
+        F.coalesce(F.col("reviewed") != F.col("coded_label"), F.lit(False)).alias("changed"))
+
+
+REVIEWED_LABELS_SQL = f"""WITH g AS (
+  SELECT r."index", r.reviewed_at, r.review_id, {canonical("CASE WHEN lower(trim(r.status)) = 'amended' THEN r.moderated_label ELSE s.predicted_label END")} AS label
+  FROM panel_reviews r LEFT JOIN (SELECT DISTINCT ON (score_id) score_id, predicted_label FROM panel_scores) s USING (score_id)
+  WHERE lower(trim(r.status)) IN ('amended', 'accepted')),
+r AS (SELECT * FROM g WHERE label IS NOT NULL QUALIFY row_number() OVER (PARTITION BY "index" ORDER BY reviewed_at DESC, review_id DESC) = 1),
+d AS (SELECT "index", {canonical('Diagnosis')} AS label, recorded_at FROM diagnoses),
+c AS (SELECT * FROM d WHERE label IS NOT NULL QUALIFY row_number() OVER (PARTITION BY "index" ORDER BY recorded_at DESC, label) = 1)
+SELECT "index", coalesce(r.label, c.label) AS label, c.label AS coded_label,
+       CASE WHEN r.label IS NOT NULL THEN 'review' ELSE 'coded' END AS source, coalesce(r.label <> c.label, false) AS changed
+FROM r FULL JOIN c USING ("index")"""

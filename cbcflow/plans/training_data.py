@@ -116,7 +116,7 @@ def split_training_set(spark: SparkSession, folder: str, test_size: float = 0.2,
 
 def exact_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each training row's split: exactly ceil(20%) "test" by a seeded shuffle."""
-    return split_training_set(spark, folder).select("index", "dataset_type")
+    return sampling.exact_test_split(training_set(spark, folder).select("index"), "index")
 
 
 _SPLIT_SQL = f"""SELECT *, CASE WHEN row_number() OVER (ORDER BY {unit_hash_sql(0, '"index"')}, "index")
