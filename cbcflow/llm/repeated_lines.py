@@ -40,7 +40,7 @@ def _line_digests(texts: pa.Array) -> pa.Array:
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, n_bytes, removed (runs of [start, end) bytes), kept (the text without them).
+    """One row per input row: id, n_bytes, n_removed, removed (runs of [start, end) bytes), kept (the text without them).
 
     NULL counts as the empty text. Ids order the documents; of rows that repeat
     an id, the one with the smaller text comes first. Other columns are not read.
@@ -56,5 +56,6 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return (
         texts.join(again.groupBy("key").agg(F.collect_list("place").alias("runs")), "key", "left")
         .select(given_id.alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "runs").alias("cut"))
-        .select(id_col, "n_bytes", "cut.removed", F.col("cut.kept").cast("string").alias("kept"))
+        .select(id_col, "n_bytes", (F.col("n_bytes") - F.octet_length("cut.kept")).alias("n_removed"), "cut.removed",
+                F.col("cut.kept").cast("string").alias("kept"))
     )
