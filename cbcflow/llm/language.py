@@ -42,6 +42,8 @@ def ngram_counts(text: bytes) -> np.ndarray | None:
     """Occurrences of each bucket's n-grams in a UTF-8 text; None if it has no letters."""
     points = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
     c = np.where(points < 1 << 16, _folds()[points & 0xFFFF], points)
+    if (beyond := points >= 1 << 16).any():
+        c[beyond & np.isin(points, [p for p in np.unique(points[beyond]).tolist() if not chr(p).isalpha()])] = 32
     blank = c == 32
     if blank.all():
         return None
