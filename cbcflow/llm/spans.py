@@ -8,6 +8,7 @@ polynomial hashes, so any span costs the same, however long it is.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 
@@ -17,6 +18,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Words hold digits, letters and everything beyond ASCII; A-Z are lower-cased and all else parts words.
 FOLD = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
+#: From about 1,000 bytes on, patterned texts can share a polynomial hash modulo 2^64; spans of LONG bytes get another one.
+LONG = 256
 _powers = {b: np.ones(1, np.uint64) for b in (_BASE, _INVERSE)}
 
 
@@ -92,7 +95,10 @@ class SpanMemo:
         """Where in `values` each span's array begins, and its length."""
         if len(self.keys) > self.most:
             self._forget()
-        keys, at, back = np.unique(span_hashes(prefix_hashes(buf), starts, ends), return_index=True, return_inverse=True)
+        hashes = span_hashes(prefix_hashes(buf), starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG):
+            hashes[i] = int.from_bytes(blake2b(buf[starts[i] : ends[i]], digest_size=8).digest())
+        keys, at, back = np.unique(hashes, return_index=True, return_inverse=True)
         place = np.searchsorted(self.keys, keys)
         known = np.zeros(len(keys), bool)
         if len(self.keys):

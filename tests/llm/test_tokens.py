@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cbcflow.llm.spans import SpanMemo, prefix_hashes, span_hashes
 from cbcflow.llm.token_counts import longest_prefix_within, token_counts
 from cbcflow.llm.token_files import read_token_checksums, read_token_ids, write_token_files
 from cbcflow.sources.workspace import new_run_dir
@@ -49,3 +50,16 @@ def test_token_files_of_repeated_ids_and_of_nothing(spark, docs, texts):
         path = new_run_dir(spark, "token-files")
         write_token_files(given, path)
         assert read_token_checksums(spark, path).count() == n
+
+
+def test_words_that_share_a_polynomial_hash_are_told_apart():
+    # Made-up words: a Thue-Morse pattern and its mirror agree in every polynomial hash modulo 2^64.
+    pattern = [i.bit_count() % 2 for i in range(2048)]
+    words = [bytes(97 + (b ^ flip) for b in pattern) for flip in (0, 1)]
+    buf = np.frombuffer(b"".join(words), np.uint8)
+    starts, ends = np.array([0, 2048]), np.array([2048, 4096])
+    assert len(set(span_hashes(prefix_hashes(buf), starts, ends).tolist())) == 1
+    memo = SpanMemo(lambda spans: [np.array([s[0]], np.int32) for s in spans])
+    for _ in range(2):
+        first, size = memo.find(buf, starts, ends)
+        assert memo.values[first].tolist() == [97, 98] and size.tolist() == [1, 1]
