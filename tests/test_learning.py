@@ -105,3 +105,11 @@ def test_cut_trees_equal_a_shorter_fit(spark, tmp_path):
     scores = [[r.probability for r in learners.class_scores(m, df).collect()] for m in (short, cut, type(cut).load(str(tmp_path / "cut")))]
     assert scores[0] == scores[1] == scores[2]
     assert cut.stages[-1].getNumTrees == 5
+
+
+def test_boosting_gives_every_core_a_share_of_many_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many, few = (spark.range(0, n, 1, 1) for n in (25_000 * cores, 40_000))
+    assert learners.dealt_out(many).rdd.getNumPartitions() == cores
+    assert learners.dealt_out(many).count() == 25_000 * cores
+    assert learners.dealt_out(few).rdd.getNumPartitions() == 1
