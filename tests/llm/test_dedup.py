@@ -73,6 +73,26 @@ def test_near_duplicates_equal_all_pairs_of_drifting_copies(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(group))
 
 
+def test_documents_that_share_only_a_passage_lose_no_link(spark):
+    # Invented words: 120 texts share a passage, and every text but the first has one near copy.
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [passage + " " + " ".join(f"t{t}w{i}" for i in range(120)) for t in range(120)]
+    texts += [t.rsplit(" ", 3)[0] for t in texts[1:]]
+    rows = near.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i if i < 120 else i - 119 for i in range(239)}
+
+
+def test_similar_texts_share_an_own_shingle():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        base = rng.choice(np.arange(1, 400, dtype=np.uint64), 100, replace=False)
+        a, b, centre = (np.unique(np.append(base[rng.random(100) > lost], rng.integers(1, 400, 8).astype(np.uint64))) for lost in (0.05, 0.05, rng.random()))
+        together = len(np.intersect1d(a, b))
+        if together >= near.SIMILAR * (len(a) + len(b) - together):
+            shortest = min(len(a), len(b))
+            assert np.intersect1d(near.own_shingles(a, centre, shortest), near.own_shingles(b, centre, shortest)).size
+
+
 def test_texts_of_rows_that_share_an_id_are_fetched_once(spark, monkeypatch):
     fetched, stored = [], near.stored
 
