@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ import numpy as np
 from cbcflow.llm import near_dedup as near
 from cbcflow.llm.components import connected_components
 from cbcflow.llm.exact_dedup import chunk_dictionary, exact_duplicates
-from cbcflow.llm.repeated_lines import remove_repeated_lines
+from cbcflow.llm.repeated_lines import LEAST_BYTES, remove_repeated_lines
 from cbcflow.llm.repeated_text import LENGTH, remove_repeated_text
 from cbcflow.llm.spans import FOLD
 from cbcflow.llm.suffixes import HashedText, repeated_before, sort_suffixes
@@ -164,13 +165,29 @@ def test_suffix_sort_equals_sorted():
 def test_repeated_lines_keep_the_first(docs, unique, texts):
     seen, want = set(), []
     for text in texts:
-        kept = []
-        for line in (text or "").replace("\n", "\n\0").split("\0"):
-            key = " ".join(line.encode().translate(FOLD).decode().split())
-            if len(key.split()) < 5 or key not in seen:
-                kept.append(line)
-            seen.add(key)
-        want.append("".join(kept))
+        kept, run, blank = "", "", ""
+        for piece in re.sub(r"((?:[.,;:!?]+[ \t\r]|[\n、。！，？])\s*)", "\\1\0", text or "").split("\0"):
+            piece = blank + piece
+            key = " ".join(piece.encode().translate(FOLD).decode().split())
+            blank = "" if key else piece
+            if key in seen:
+                run += piece
+            elif key:
+                kept += (run if len(run.encode()) < LEAST_BYTES else "") + piece
+                run = ""
+                seen.add(key)
+        want.append(kept + (run if len(run.encode()) < LEAST_BYTES else "") + blank)
     assert {r.doc_id: r.kept for r in remove_repeated_lines(unique).collect()} == dict(enumerate(want))
     assert remove_repeated_lines(docs).count() == len(texts)
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_inside_lines_are_removed(spark):
+    # Invented words: a passage stands in the middle of different lines, once in full-width punctuation without blanks.
+    passage = " ".join(f"word{i} and more{i}, then last{i}." for i in range(10)) + " "
+    wide = "".join(f"{chr(0x4E00 + i) * 9}，" for i in range(12))
+    texts = [f"One begins. {passage}One ends.", f"Two starts so. {passage}Two is over.", f"甲。{wide}乙", f"丙。{wide}丁",
+             "A short line that is said twice.\nThree", "A short line that is said twice.\nFour"]
+    rows = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in rows} == {**dict(enumerate(texts)), 1: "Two starts so. Two is over.", 3: "丙。丁"}
+    assert {r.doc_id: r.n_removed for r in rows if r.n_removed} == {1: len(passage), 3: len(wide.encode())}
