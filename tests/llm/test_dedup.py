@@ -83,6 +83,32 @@ def test_documents_that_share_only_a_passage_lose_no_link(spark):
     assert {r.doc_id: r.class_id for r in rows} == {i: i if i < 120 else i - 119 for i in range(239)}
 
 
+def test_crowded_keys_make_no_row_for_each_pair(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(200):  # invented words; no two texts are similar, but most share keys
+        words = [f"w{i}" for i in range(300)]
+        for at in rng.sample(range(300), 12):
+            words[at] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    texts += [t.rsplit(" ", 2)[0] for t in texts[:20]]
+    made, pairs = [], near._pairs
+
+    def counted(keys, last):
+        made.append(pairs(keys, last).count())
+        return pairs(keys, last)
+
+    monkeypatch.setattr(near, "_pairs", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {i: i % 200 for i in range(220)}
+    assert {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()} == want
+    assert sum(made) < 10 * len(texts)
+    # Too many for one task, and no round that divides them: two blocks meet in each task.
+    monkeypatch.setattr(near, "BLOCK", 50)
+    monkeypatch.setattr(near, "ROUNDS", 0)
+    assert {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()} == want
+
+
 def test_similar_texts_share_an_own_shingle():
     rng = np.random.default_rng(5)
     for _ in range(300):
