@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import sentencepiece
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cbcflow.llm.spans import SpanMemo, prefix_hashes, span_hashes
+from cbcflow.llm.storage import release_memory
 from cbcflow.llm.token_counts import longest_prefix_within, token_counts
 from cbcflow.llm.token_files import read_token_checksums, read_token_ids, write_token_files
 from cbcflow.sources.workspace import new_run_dir
@@ -63,3 +66,15 @@ def test_words_that_share_a_polynomial_hash_are_told_apart():
     for _ in range(2):
         first, size = memo.find(buf, starts, ends)
         assert memo.values[first].tolist() == [97, 98] and size.tolist() == [1, 1]
+
+
+def test_freed_memory_is_given_back():
+    def held() -> int:
+        return int(re.search(r"Anonymous:\s+(\d+)", Path("/proc/self/smaps_rollup").read_text()).group(1)) >> 10
+
+    blocks = [bytes([i % 251 + 1]) * 5000 for i in range(30_000)]
+    kept, full = blocks[::1000], held()  # a few blocks that stay keep the allocator from shrinking by itself
+    del blocks
+    release_memory()
+    assert len(kept) == 30
+    assert full - held() > 100
